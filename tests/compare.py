@@ -11,6 +11,8 @@ import duckdb
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        return tuple(sorted((k, _norm(v)) for k, v in value.asDict().items()))
     if isinstance(value, decimal.Decimal):
         return format(value.quantize(decimal.Decimal("0.01")) if value.as_tuple().exponent >= -2 else value, "f")
     if isinstance(value, float):
@@ -23,8 +25,6 @@ def _norm(value):
         return tuple(_norm(v) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v) for v in value)
     return value
 
 

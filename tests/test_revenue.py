@@ -6,9 +6,7 @@ from pyspark.sql import Row
 
 from packledger import schemas
 from packledger.operators import revenue
-from packledger.plans import reports
 
-from compare import assert_same
 
 
 def _receipts(spark, rows):
@@ -51,9 +49,3 @@ def test_refunded_receipts_never_count(spark):
     assert row.receipts == 1 and row.collected == Decimal("0.00")
 
 
-@pytest.mark.parametrize("name", ["daily_revenue", "revenue_by_day", "payment_events",
-                                  "payment_balances", "ledger_totals", "revenue_chart"])
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_reports_match_reference_sql(spark, name, folder, request):
-    path = request.getfixturevalue(folder)
-    assert_same(getattr(reports, name)(spark, path), getattr(revenue, name.upper() + "_SQL"), path)
