@@ -222,3 +222,55 @@ SELECT day, amount,
                      / CAST(greatest((SELECT max(amount) FROM newest), 1) AS DOUBLE)) AS height
 FROM newest
 """
+
+
+def dashboard_kpis(models, colours, packs, receipts, lines, as_of="2026-11-30T12:00:00Z", tz=DEFAULT_TZ) -> DataFrame:
+    """Dashboard figures: active models, stock of the packs in scope, low stock, today's cash and sales.
+
+    Packs in scope are active packs of active colours whose model is active or is
+    named by a pack line of any receipt. Today is the local date of ``as_of`` in ``tz``.
+    """
+    from packledger.operators.catalogue import active_packs
+
+    today = local_day(instant(as_of), tz)
+    named = lines.where(F.col("model_id_at_sale").isNotNull()).select(
+        F.col("model_id_at_sale").alias("model_id")
+    ).distinct()
+    scope = (
+        models.where(F.col("is_active")).select(F.col("id").alias("model_id")).unionByName(named).distinct()
+    )
+    seen = active_packs(colours, packs).join(scope, "model_id", "left_semi")
+    stock = seen.agg(
+        F.coalesce(F.sum(F.col("stock_quantity").cast("long")), F.lit(0)).alias("pack_stock"),
+        F.count_if(F.col("stock_quantity") <= 3).alias("low_stock"),
+    )
+    active = models.agg(F.count_if(F.col("is_active")).alias("active_models"))
+    live = unrefunded(receipts).select("id", "created_at", "paid_at", "deposit_amount", "paid_amount")
+    cash = payment_events(live).where(local_day(F.col("ts"), tz) == today).agg(
+        total(F.coalesce(F.sum("amount"), dec("0"))).alias("today_revenue")
+    )
+    sales = live.agg(F.count_if(local_day(F.col("created_at"), tz) == today).alias("today_sales"))
+    one = F.lit(1)
+    row = active.withColumn("_one", one)
+    for part in (stock, cash, sales):
+        row = row.join(part.withColumn("_one", one), "_one")
+    return row.select("active_models", "pack_stock", "low_stock", "today_revenue", "today_sales")
+
+
+DASHBOARD_KPIS_SQL = f"""
+WITH {_EVENTS_CTE},
+scope AS (
+    SELECT id FROM catalogue_models WHERE is_active
+    UNION SELECT model_id_at_sale FROM receipt_lines WHERE model_id_at_sale IS NOT NULL
+), seen AS (
+    SELECT p.stock_quantity FROM packs p JOIN model_colours c ON c.id = p.model_colour_id
+    WHERE p.is_active AND c.is_active AND c.model_id IN (SELECT id FROM scope)
+)
+SELECT (SELECT count(*) FROM catalogue_models WHERE is_active) AS active_models,
+       (SELECT CAST(coalesce(sum(stock_quantity), 0) AS BIGINT) FROM seen) AS pack_stock,
+       (SELECT count(*) FROM seen WHERE stock_quantity <= 3) AS low_stock,
+       (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) FROM ev WHERE deleted_at IS NULL
+          AND CAST(timezone('Africa/Cairo', ts) AS DATE) = DATE '2026-11-30') AS today_revenue,
+       (SELECT count(*) FROM receipts WHERE deleted_at IS NULL
+          AND CAST(timezone('Africa/Cairo', created_at) AS DATE) = DATE '2026-11-30') AS today_sales
+"""

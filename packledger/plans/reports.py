@@ -37,3 +37,11 @@ def revenue_chart(spark: SparkSession, path: str, tz: str = revenue.DEFAULT_TZ,
     """Bar heights for the newest n days of collected revenue."""
     daily = revenue.revenue_by_day(open_tables(spark, path).receipts, tz)
     return revenue.revenue_chart(daily, n)
+
+
+def dashboard_kpis(spark: SparkSession, path: str, as_of="2026-11-30T12:00:00Z", tz: str = revenue.DEFAULT_TZ) -> DataFrame:
+    """Dashboard figures for the local day of ``as_of``."""
+    t = open_tables(spark, path)
+    return revenue.dashboard_kpis(
+        t.catalogue_models, t.model_colours, t.packs, t.receipts, t.receipt_lines, as_of, tz
+    )

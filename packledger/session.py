@@ -70,3 +70,16 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one job run inside the shared folder; never reused."""
     base = shared_dir(spark)
     return os.path.join(base, "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Pandas functions that run on executors then need no installed copy of this
+    package there; only pandas and pyarrow, which PySpark needs anyway.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
