@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from packledger.functions import bodies
 from packledger.functions.money import normalize_money as clean_amount
 from packledger.functions.requests import route
-from packledger.operators import changes, checkout, validation
+from packledger.operators import changes, checkout, models, validation
 from packledger.session import run_dir, shared_dir
 from packledger.sources.tables import Tables, open_tables
 
@@ -189,3 +189,65 @@ def deactivate_models(spark: SparkSession, path: str) -> DataFrame:
         "outcomes": outcomes, "catalogue_models": models, "model_colours": colours, "packs": packs,
     })
     return written["outcomes"].drop("requested_at")
+
+
+def model_requests(t: Tables) -> DataFrame:
+    requests = t.api_requests
+    creates = route(requests, "create_model")
+    edits = route(requests, "update_model")
+    return creates.unionByName(edits, allowMissingColumns=True)
+
+
+def validate_model_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Each model create or edit body checked against the nested model rules."""
+    return models.validate_model_requests(model_requests(open_tables(spark, path)))
+
+
+def _valid_only(requests: DataFrame) -> DataFrame:
+    checked = models.validate_model_requests(requests).where("valid").select("request_id")
+    return requests.join(checked, "request_id", "left_semi")
+
+
+def apply_creates(t: Tables):
+    creates = route(t.api_requests, "create_model")
+    checked = models.validate_model_requests(creates)
+    outcomes, m, c, p = models.create_models(
+        _valid_only(creates), t.catalogue_models, t.model_colours, t.packs, checkpointer(t.spark)
+    )
+    invalid = checked.where(~F.col("valid")).join(creates.select("request_id", "requested_at"), "request_id").select(
+        "request_id", F.lit("invalid").alias("outcome"), F.lit(None).cast("string").alias("model_id"), "requested_at"
+    )
+    return outcomes.unionByName(invalid), m, c, p
+
+
+def create_models(spark: SparkSession, path: str) -> DataFrame:
+    """Apply logged model creations; write the catalogue with the new trees."""
+    t = open_tables(spark, path)
+    outcomes, m, c, p = apply_creates(t)
+    written = _write(spark, run_dir(spark, "create-models"), {
+        "outcomes": outcomes, "catalogue_models": m, "model_colours": c, "packs": p,
+    })
+    return written["outcomes"]
+
+
+def apply_edits(t: Tables):
+    edits = route(t.api_requests, "update_model")
+    checked = models.validate_model_requests(edits)
+    outcomes, m, c, p = models.update_models(
+        _valid_only(edits), t.catalogue_models, t.model_colours, t.packs, checkpointer(t.spark)
+    )
+    invalid = checked.where(~F.col("valid")).join(edits.select("request_id", "requested_at", "target_id"), "request_id")
+    invalid = invalid.select(
+        "request_id", F.col("target_id").alias("model_id"), F.lit("invalid").alias("outcome"), "requested_at"
+    )
+    return outcomes.unionByName(invalid), m, c, p
+
+
+def update_models(spark: SparkSession, path: str) -> DataFrame:
+    """Apply logged nested model edits with version checks; write the catalogue."""
+    t = open_tables(spark, path)
+    outcomes, m, c, p = apply_edits(t)
+    written = _write(spark, run_dir(spark, "update-models"), {
+        "outcomes": outcomes, "catalogue_models": m, "model_colours": c, "packs": p,
+    })
+    return written["outcomes"]
