@@ -251,3 +251,49 @@ def update_models(spark: SparkSession, path: str) -> DataFrame:
         "outcomes": outcomes, "catalogue_models": m, "model_colours": c, "packs": p,
     })
     return written["outcomes"]
+
+
+def audit_log(t: Tables) -> DataFrame:
+    """One event per successful change made by the request jobs over the same tables."""
+    applied = apply_checkouts(t)
+    lines_per_sale = applied["receipt_lines"].groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
+    created = applied["outcomes"].where(F.col("outcome") == "created").join(
+        checkouts(t).select("request_id", "requested_at"), "request_id"
+    ).join(lines_per_sale, "sale_id").select(
+        "request_id", F.col("sale_id").alias("target_id"), "requested_at", F.col("n").alias("detail")
+    )
+    pays, _ = changes.settle_payments(route(t.api_requests, "pay"), t.receipts)
+    refunds, *_ = changes.refund_receipts(
+        route(t.api_requests, "refund"), t.receipts, t.receipt_lines, t.packs, t.legacy_variants
+    )
+    purges, *_ = changes.purge_receipts(route(t.api_requests, "purge"), t.receipts, t.receipt_lines)
+    deletes, *_ = changes.deactivate_models(
+        route(t.api_requests, "deactivate_model"), t.catalogue_models, t.model_colours, t.packs
+    )
+    made, *_ = apply_creates(t)
+    edited, *_ = apply_edits(t)
+
+    def picked(df, cond, target="target_id", detail=None):
+        return df.where(cond).select(
+            "request_id", F.col(target).alias("target_id"), "requested_at",
+            (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
+        )
+
+    return changes.audit_events(
+        sale_created=created,
+        sale_paid=picked(pays, F.col("outcome") != "not_found", detail="outcome"),
+        sale_refunded=picked(refunds, F.col("outcome").isin("refunded", "unchanged"), detail="outcome"),
+        sale_deleted_permanently=picked(purges, F.col("outcome") == "purged", detail="lines_removed"),
+        model_created=picked(made, F.col("outcome") == "created", target="model_id"),
+        model_updated=picked(edited, F.col("outcome") == "updated", target="model_id"),
+        model_deactivated=picked(deletes, F.col("outcome") == "deactivated"),
+    )
+
+
+def request_audit_log(spark: SparkSession, path: str) -> DataFrame:
+    """Audit events of every successful change, appended as JSON lines and read back."""
+    out = os.path.join(run_dir(spark, "audit-log"), "events")
+    audit_log(open_tables(spark, path)).write.mode("append").json(out)
+    return spark.read.schema(
+        "event string, request_id string, target_id string, at timestamp, detail string"
+    ).json(out)
