@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import os
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packledger import schemas
+from packledger.functions.ordering import global_position
 from packledger.operators import audits, migration
 from packledger.session import run_dir
 from packledger.sources import backup
@@ -133,6 +136,11 @@ def migrate_with(t: Tables, mapping: DataFrame, target_models: DataFrame, out: s
     Returns the run's figures: fault counts per gate, or the converted counts and
     the represented pieces against the legacy pieces.
     """
+    return convert_with(t, mapping, target_models, out, as_of)[0]
+
+
+def convert_with(t: Tables, mapping: DataFrame, target_models: DataFrame, out: str, as_of=AS_OF):
+    """(report, written catalogue or None): the gated conversion behind ``migrate_with``."""
     spark = t.spark
     gates_path = os.path.join(out, "gate_faults")
     migration.migration_gates(
@@ -140,14 +148,14 @@ def migrate_with(t: Tables, mapping: DataFrame, target_models: DataFrame, out: s
     ).write.parquet(gates_path)
     gates = spark.read.parquet(gates_path)
     if not gates.isEmpty():
-        return migration.migration_report(gates, None, t.legacy_items, t.legacy_variants)
+        return migration.migration_report(gates, None, t.legacy_items, t.legacy_variants), None
     converted = migration.convert_to_packs(mapping, t.legacy_items, t.legacy_variants, as_of)
     written = {}
     for name, frame in converted.items():
         location = os.path.join(out, "catalogue", name)
         frame.write.parquet(location)
         written[name] = spark.read.parquet(location)
-    return migration.migration_report(gates, written, t.legacy_items, t.legacy_variants)
+    return migration.migration_report(gates, written, t.legacy_items, t.legacy_variants), written
 
 
 def migrate_to_packs(spark: SparkSession, path: str) -> DataFrame:
@@ -155,3 +163,75 @@ def migrate_to_packs(spark: SparkSession, path: str) -> DataFrame:
     t = open_tables(spark, path)
     out = run_dir(spark, "migrate-to-packs")
     return migrate_with(t, parse_mapping(t.pack_mapping_lines), t.catalogue_models, out)
+
+
+def backup_diff(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    """Rollback check: back up the tables, apply the request log, compare with the backup by id."""
+    from packledger.streaming.requests import apply_requests
+
+    t = open_tables(spark, path)
+    out = run_dir(spark, "backup-diff")
+    backup.backup_with_manifest(spark, domain_frames(t), os.path.join(out, "backup"), as_of)
+    saved = backup.read_backup(spark, os.path.join(out, "backup"), schemas.DOMAIN_TABLES)
+    now, _ = apply_requests(t)
+    return migration.backup_diff(now, saved)
+
+
+def proposal_as_mapping(proposal: DataFrame) -> DataFrame:
+    """Proposed groups in the mapping file's shape, approved for a rehearsal run."""
+    numbered = global_position(proposal, [F.col("item_id"), F.col("legacy_colour")], "line_no")
+    return numbered.select(
+        F.lit("proposal").alias("file_name"),
+        "line_no",
+        F.col("model_number").alias("modelNumber"),
+        F.col("legacy_colour").alias("legacyColour"),
+        F.initcap("legacy_colour").alias("newColourName"),
+        F.col("sizes_per_pack").cast("string").alias("sizesPerPack"),
+        F.col("packs").cast("string").alias("stockQuantity"),
+        F.col("expected_size_stocks").alias("expectedSizeStocks"),
+        F.lit("true").alias("approved"),
+    )
+
+
+def migration_rehearsal(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
+    """Rehearse the whole migration on copies and report each step's figures.
+
+    Backs up the tables, backfills legacy snapshots, proposes and gates a mapping
+    (the logged mapping files, then the approved proposal into an empty pack
+    catalogue), converts when the gates pass, verifies the result and checks
+    that the originals still equal their backup.
+    """
+    t = open_tables(spark, path)
+    out = run_dir(spark, "rehearsal")
+    steps = []
+
+    def figures(step: str, frame: DataFrame) -> None:
+        steps.append(frame.select(F.lit(step).alias("step"), F.col("figure"), F.col("value").cast("long")))
+
+    manifest = backup.backup_with_manifest(spark, domain_frames(t), os.path.join(out, "backup"), as_of)
+    figures("backup", manifest.select(F.col("table_name").alias("figure"), F.col("rows").alias("value")))
+    frozen = backfill_legacy_snapshots_into(t, os.path.join(out, "backfill"))
+    lines = spark.read.parquet(os.path.join(out, "backfill", "receipt_lines"))
+    figures("backfill", frozen.agg(F.count(F.lit(1)).alias("value")).select(F.lit("lines_frozen").alias("figure"), "value"))
+    proposal = migration.propose_pack_mapping(t.legacy_items, t.legacy_variants)
+    figures("propose", proposal.agg(
+        F.count(F.lit(1)).alias("groups"), F.count_if("uneven").alias("uneven"),
+        F.sum("packs").alias("packs"), F.sum("leftover").alias("leftover"),
+    ).select(F.expr("stack(4, 'groups', groups, 'uneven', uneven, 'packs', packs, 'leftover', leftover)")
+             .alias("figure", "value")))
+    after = t.replace(receipt_lines=lines)
+    no_models = spark.createDataFrame([], schemas.CATALOGUE_MODELS)
+    figures("gate_logged_mapping", migrate_with(
+        after, parse_mapping(t.pack_mapping_lines), no_models, os.path.join(out, "logged"), as_of))
+    report, converted = convert_with(
+        after, proposal_as_mapping(proposal), no_models, os.path.join(out, "proposal"), as_of)
+    figures("convert_proposal", report)
+    if converted is not None:
+        verdict = verdict_for(after.replace(**converted), manifest)
+        figures("verify", verdict.select(F.explode(F.map_from_arrays(
+            F.array(*[F.lit(c) for c in verdict.columns]),
+            F.array(*[F.col(c).cast("long") for c in verdict.columns]))).alias("figure", "value")))
+    diff = migration.backup_diff(domain_frames(t), backup.read_backup(spark, os.path.join(out, "backup"), schemas.DOMAIN_TABLES))
+    figures("rollback_check", diff.select(
+        F.col("table_name").alias("figure"), (F.col("only_now") + F.col("only_backup")).alias("value")))
+    return reduce(DataFrame.unionByName, steps)

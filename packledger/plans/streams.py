@@ -16,3 +16,11 @@ def live_revenue(spark: SparkSession, path: str, tz: str = DEFAULT_TZ) -> DataFr
     return run_live_revenue(
         spark, table_path(path, "receipts"), table_path(path, "api_requests"), run_dir(spark, "live-revenue"), tz
     )
+
+
+def stream_requests(spark: SparkSession, path: str) -> DataFrame:
+    """Apply the request log as a stream, publishing fresh tables after each micro-batch."""
+    from packledger.streaming.requests import run_stream_requests
+
+    use_utc(spark)
+    return run_stream_requests(spark, path, table_path(path, "api_requests"), run_dir(spark, "stream-requests"))
