@@ -105,3 +105,8 @@ def load_tables(spark: SparkSession, path: str, names=tuple(schemas.DOMAIN_TABLE
         )
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+LOAD_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in schemas.DOMAIN_TABLES
+)

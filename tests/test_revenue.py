@@ -49,3 +49,18 @@ def test_refunded_receipts_never_count(spark):
     assert row.receipts == 1 and row.collected == Decimal("0.00")
 
 
+
+
+def test_load_tables_fails_on_a_changed_type(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from packledger.sources.tables import SchemaMismatch, load_tables
+
+    bad = tmp_path / "tables"
+    for name, schema in schemas.DOMAIN_TABLES.items():
+        frame = spark.createDataFrame([], schema)
+        if name == "packs":
+            frame = frame.withColumn("stock_quantity", F.col("stock_quantity").cast("string"))
+        frame.write.parquet(str(bad / name))
+    with pytest.raises(SchemaMismatch, match="stock_quantity"):
+        load_tables(spark, str(bad))
