@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packledger.functions.frames import side_by_side
 from packledger.functions.money import dec, total
 from packledger.functions.timeutil import instant
 
@@ -232,9 +233,8 @@ def sales_profile(receipts, lines) -> DataFrame:
 
 
 def _one_row(*frames: DataFrame) -> DataFrame:
-    """Put one-row aggregates side by side (each is exactly one row, so no pairs multiply)."""
-    tagged = [f.withColumn("_one", F.lit(1)) for f in frames]
-    return reduce(lambda a, b: a.join(b, "_one"), tagged).drop("_one")
+    """Put one-row aggregates side by side."""
+    return side_by_side(*frames)
 
 
 def legacy_pricing_audit(receipts, lines) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packledger.functions.frames import side_by_side
 from packledger.functions.money import dec
 from packledger.functions.text import js_trim, uid_from
 from packledger.functions.timeutil import instant
@@ -307,9 +308,7 @@ def migration_verdict(catalogue_figures, sales_figures, problems, expected_group
 
     ``expected_groups`` is a one-row frame with column ``expected_groups``.
     """
-    one = F.lit(1)
-    c = catalogue_figures.withColumn("_one", one).join(expected_groups.withColumn("_one", one), "_one").select(
-        "_one",
+    c = side_by_side(catalogue_figures, expected_groups).select(
         (F.col("legacy_models") == F.col("normalized_models")).alias("models_match"),
         (F.col("normalized_colours") == F.col("expected_groups")).alias("colours_match"),
         (F.col("normalized_packs") == F.col("expected_groups")).alias("packs_match"),
@@ -319,7 +318,7 @@ def migration_verdict(catalogue_figures, sales_figures, problems, expected_group
     )
     p = problems.agg(F.coalesce(F.bool_and(F.col("records") == 0), F.lit(True)).alias("no_problems"))
     b = manifests.agg((F.count(F.lit(1)) > 0).alias("backed_up"))
-    row = reduce(lambda x, y: x.join(y.withColumn("_one", one), "_one"), (s, p, b), c).drop("_one")
+    row = side_by_side(c, s, p, b)
     checks = ["models_match", "colours_match", "packs_match", "totals_match", "no_problems", "backed_up"]
     return row.withColumn("passed", reduce(lambda x, y: x & y, [F.col(k) for k in checks]))
 

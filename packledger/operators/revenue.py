@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packledger.functions.frames import side_by_side
 from packledger.functions.money import dec, total
 from packledger.functions.timeutil import (
     as_wallclock_utc,
@@ -22,6 +23,7 @@ from packledger.functions.timeutil import (
     utc_day,
     wallclock_utc,
 )
+from packledger.operators.catalogue import active_packs
 
 DEFAULT_TZ = "Africa/Cairo"
 
@@ -230,8 +232,6 @@ def dashboard_kpis(models, colours, packs, receipts, lines, as_of="2026-11-30T12
     Packs in scope are active packs of active colours whose model is active or is
     named by a pack line of any receipt. Today is the local date of ``as_of`` in ``tz``.
     """
-    from packledger.operators.catalogue import active_packs
-
     today = local_day(instant(as_of), tz)
     named = lines.where(F.col("model_id_at_sale").isNotNull()).select(
         F.col("model_id_at_sale").alias("model_id")
@@ -250,11 +250,9 @@ def dashboard_kpis(models, colours, packs, receipts, lines, as_of="2026-11-30T12
         total(F.coalesce(F.sum("amount"), dec("0"))).alias("today_revenue")
     )
     sales = live.agg(F.count_if(local_day(F.col("created_at"), tz) == today).alias("today_sales"))
-    one = F.lit(1)
-    row = active.withColumn("_one", one)
-    for part in (stock, cash, sales):
-        row = row.join(part.withColumn("_one", one), "_one")
-    return row.select("active_models", "pack_stock", "low_stock", "today_revenue", "today_sales")
+    return side_by_side(active, stock, cash, sales).select(
+        "active_models", "pack_stock", "low_stock", "today_revenue", "today_sales"
+    )
 
 
 DASHBOARD_KPIS_SQL = f"""
