@@ -131,11 +131,31 @@ def per_sale_lines(lines: DataFrame) -> DataFrame:
         ),
         F.sum(F.col("quantity") * F.col("unit_price_at_sale")).alias("legacy_subtotal"),
         F.count_if(F.col("pack_id").isNotNull()).alias("pack_lines"),
+        F.count_if(F.coalesce(F.col("discount_allocation") != 0, F.lit(False))).alias("allocated_lines"),
     )
 
 
-def integrity_problems(models, colours, packs, receipts, lines) -> DataFrame:
-    """Always seven named problems with their record counts."""
+def undistributed_discount(receipts: DataFrame, sums: DataFrame) -> DataFrame:
+    """Per sale with lines: the order discount that checkout kept off its lines.
+
+    Checkout leaves pack lines undiscounted (allocation 0), so their final totals
+    add up to the subtotal, not the total. For such sales this is the half-up
+    order discount; sales whose lines carry allocations get 0.
+    """
+    pct = receipts.select(F.col("id").alias("sale_id"), "discount_percentage")
+    kept = F.round(F.col("final_sum") * F.col("discount_percentage") * F.lit(0.01).cast("decimal(3,2)"), 2)
+    return sums.join(pct, "sale_id", "left").select(
+        "sale_id",
+        F.when(F.col("allocated_lines") == 0, kept).otherwise(dec("0")).cast("decimal(18,2)").alias("undistributed"),
+    )
+
+
+def integrity_problems(models, colours, packs, receipts, lines, discount_aware: bool = False) -> DataFrame:
+    """Always seven named problems with their record counts.
+
+    With ``discount_aware`` a receipt whose lines are undiscounted is compared
+    after taking its order-level discount off the line totals.
+    """
     model_ids = models.select(F.col("id").alias("model_id")).distinct()
     colour_ids = colours.select(F.col("id").alias("model_colour_id")).distinct()
     orphan_colours = colours.join(model_ids, "model_id", "left_anti").agg(F.count(F.lit(1)).alias("n"))
@@ -146,6 +166,10 @@ def integrity_problems(models, colours, packs, receipts, lines) -> DataFrame:
         F.count_if(F.col("item_variant_id").isNotNull() & _any_null(LEGACY_SNAPSHOT)).alias("c"),
     )
     sums = per_sale_lines(lines)
+    if discount_aware:
+        sums = sums.join(undistributed_discount(receipts, sums), "sale_id", "left").withColumn(
+            "final_sum", F.col("final_sum") - F.coalesce("undistributed", dec("0"))
+        )
     r = (
         receipts.select(F.col("id").alias("sale_id"), "total_amount", "deleted_at")
         .join(sums.select("sale_id", "final_sum", "line_count"), "sale_id", "left")
@@ -258,9 +282,17 @@ def legacy_pricing_audit(receipts, lines) -> DataFrame:
     )
 
 
-def allocation_audit(receipts, lines) -> DataFrame:
-    """Do final line totals add up to each sale total, and do allocations fit their lines?"""
+def allocation_audit(receipts, lines, discount_aware: bool = False) -> DataFrame:
+    """Do final line totals add up to each sale total, and do allocations fit their lines?
+
+    With ``discount_aware`` undiscounted pack sales are compared after their
+    order-level discount, instead of counting every discounted pack sale.
+    """
     sums = per_sale_lines(lines)
+    if discount_aware:
+        sums = sums.join(undistributed_discount(receipts, sums), "sale_id", "left").withColumn(
+            "final_sum", F.col("final_sum") - F.coalesce("undistributed", dec("0"))
+        )
     joined = sums.join(receipts.select(F.col("id").alias("sale_id"), "total_amount"), "sale_id")
     d = F.coalesce(F.col("final_sum"), dec("0")) - F.col("total_amount")
     return joined.agg(

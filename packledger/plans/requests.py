@@ -169,16 +169,37 @@ def refund_receipts(spark: SparkSession, path: str) -> DataFrame:
     return written["outcomes"].drop("requested_at")
 
 
-def purge_receipts(spark: SparkSession, path: str) -> DataFrame:
-    """Apply logged permanent deletes; write receipts and lines without the purged ones."""
+def purge_receipts(spark: SparkSession, path: str, refund_first: bool = False) -> DataFrame:
+    """Apply logged permanent deletes; write receipts and lines without the purged ones.
+
+    With ``refund_first`` each target is refunded (stock returned) before it is
+    removed, as the browser does; otherwise only refunded receipts can be purged.
+    """
     t = open_tables(spark, path)
-    outcomes, receipts, lines = changes.purge_receipts(route(t.api_requests, "purge"), t.receipts, t.receipt_lines)
-    written = _write(spark, run_dir(spark, "purge"), {
-        "outcomes": outcomes, "receipts": receipts, "receipt_lines": lines,
-    })
+    if refund_first:
+        outcomes, receipts, lines, packs, variants = purge_after_refund(t)
+        frames = {"outcomes": outcomes, "receipts": receipts, "receipt_lines": lines,
+                  "packs": packs, "legacy_variants": variants}
+    else:
+        outcomes, receipts, lines = changes.purge_receipts(
+            route(t.api_requests, "purge"), t.receipts, t.receipt_lines
+        )
+        frames = {"outcomes": outcomes, "receipts": receipts, "receipt_lines": lines}
+    written = _write(spark, run_dir(spark, "purge"), frames)
     return written["outcomes"].drop("requested_at")
 
 
+def purge_after_refund(t: Tables):
+    """The browser's permanent delete: refund the receipt first, then remove it."""
+    purges = route(t.api_requests, "purge")
+    _, receipts, packs, variants = changes.refund_receipts(
+        purges, t.receipts, t.receipt_lines, t.packs, t.legacy_variants
+    )
+    keep = checkpointer(t.spark)
+    outcomes, kept, lines = changes.purge_receipts(purges, keep(receipts), t.receipt_lines)
+    return outcomes, kept, lines, packs, variants
+
+
 def deactivate_models(spark: SparkSession, path: str) -> DataFrame:
     """Apply logged model deletes; write the catalogue with the deleted trees inactive."""
     t = open_tables(spark, path)

@@ -64,3 +64,18 @@ def test_load_tables_fails_on_a_changed_type(spark, tmp_path):
         frame.write.parquet(str(bad / name))
     with pytest.raises(SchemaMismatch, match="stock_quantity"):
         load_tables(spark, str(bad))
+
+
+def test_discount_aware_audits_accept_undiscounted_pack_sales(spark):
+    from packledger.operators import audits
+
+    base = dict.fromkeys(schemas.RECEIPT_LINES.fieldNames())
+    lines = spark.createDataFrame([Row(**{**base, "id": "l1", "sale_id": "s", "pack_id": "p", "number_of_packs": 2,
+                                          "line_subtotal": Decimal("60.06"), "discount_allocation": Decimal("0.00"),
+                                          "final_line_total": Decimal("60.06")})], schemas.RECEIPT_LINES)
+    sales = _receipts(spark, [dict(id="s", total_amount=Decimal("52.55"), discount_percentage=Decimal("12.50"),
+                                   deposit_amount=Decimal("10.00"), paid_amount=Decimal("10.00"),
+                                   created_at=dt.datetime(2026, 12, 1))])
+    literal = audits.allocation_audit(sales, lines).collect()[0]
+    aware = audits.allocation_audit(sales, lines, discount_aware=True).collect()[0]
+    assert literal.mismatched_receipts == 1 and aware.mismatched_receipts == 0
