@@ -189,7 +189,8 @@ def reserve_stock(orders: DataFrame, lines: DataFrame, packs: DataFrame, checkpo
         folded = work.where((F.col("order_pos") < frontier) & (F.col("state") == "accepted")).groupBy(
             "pack_id"
         ).agg(F.sum("q").alias("_used"))
-        settled.append(checkpoint(work.where(done).select("request_id", "pack_id", "q", "state")))
+        # ``work`` is already materialised, so the settled rows need no copy of their own.
+        settled.append(work.where(done).select("request_id", "pack_id", "q", "state"))
         live = (
             work.where(~done)
             .join(folded, "pack_id", "left")
