@@ -391,7 +391,7 @@ def quality_report(violations: DataFrame, duplicates: DataFrame, problems: DataF
     return constraint.unionByName(unique).unionByName(integrity)
 
 
-# Reference SQL (DuckDB) for the audits.
+# The same results stated in SQL (DuckDB), as independent checks of the audits.
 
 CHECK_CONSTRAINTS_SQL = """
 WITH v AS (

@@ -227,7 +227,7 @@ def models_in_scope(models: DataFrame, named_ids: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the catalogue jobs at their default parameters.
+# The same results stated in SQL (DuckDB), as independent checks of the catalogue jobs.
 
 CATALOGUE_TREE_SQL = """
 WITH p AS (

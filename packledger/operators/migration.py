@@ -408,7 +408,7 @@ def _figure_count(df: DataFrame, figure: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the migration jobs; amounts in integer cents.
+# The same results stated in SQL (DuckDB) as independent checks; amounts in integer cents.
 
 PROPOSE_PACK_MAPPING_SQL = """
 WITH live AS (

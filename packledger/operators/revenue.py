@@ -153,7 +153,7 @@ def revenue_chart(daily: DataFrame, n: int = 14) -> DataFrame:
     return newest.select("day", "amount", height.alias("height"))
 
 
-# Reference SQL (DuckDB) for the jobs above at their default parameters, used as
+# The same results stated in SQL (DuckDB) at the default parameters, used as
 # independent checks over the same tables registered as views.
 
 _EVENTS_CTE = """

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with a DuckDB reference query."""
+"""Order-insensitive comparison of a Spark result with the same result stated in DuckDB SQL."""
 
 from __future__ import annotations
 
@@ -51,6 +51,6 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same(df, sql: str, path: str) -> None:
     got, want = spark_rows(df), duck(sql, path)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the SQL has {len(want)}"
     for a, b in zip(got, want):
         assert a == b, f"{a} != {b}"
