@@ -21,10 +21,6 @@ def total(col: Column | str) -> Column:
     return F.col(col).cast("decimal(18,2)") if isinstance(col, str) else col.cast("decimal(18,2)")
 
 
-def zero_if_null(col: Column) -> Column:
-    return F.coalesce(col, dec("0"))
-
-
 def round_half_up(col: Column, scale: int = 2) -> Column:
     """Half-up rounding of a decimal (Spark's ``round`` on decimals is HALF_UP)."""
     return F.round(col, scale)
@@ -56,10 +52,6 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("decimal(38,0)")
 
 
-def from_cents(c: Column) -> Column:
-    return (c / 100).cast("decimal(18,2)")
-
-
 def format_egp(amount: Column) -> Column:
     """Receipt style amount text: grouped digits, two decimals and the currency, ``1,234.50 EGP``."""
     return F.concat(F.format_number(amount, 2), F.lit(" EGP"))

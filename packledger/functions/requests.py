@@ -44,11 +44,6 @@ def route(requests: DataFrame, kind: str, dedupe: bool = True) -> DataFrame:
     return picked
 
 
-def request_order() -> list[Column]:
-    """The order in which requests apply."""
-    return [F.col("requested_at").asc(), F.col("request_id").asc()]
-
-
 def sale_targets(requests: DataFrame) -> DataFrame:
     """Distinct receipt ids named by sale paths (refund, pay or purge)."""
     pattern = r"^/api/sales/([^/]+)(/pay|/permanent)?$"
