@@ -107,27 +107,35 @@ def _empty_manifest(spark: SparkSession) -> DataFrame:
     )
 
 
-def verdict_for(t: Tables, manifests: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+def verdict_for(
+    t: Tables, manifests: DataFrame, expected: DataFrame | None = None, discount_aware: bool = False
+) -> DataFrame:
     return migration.migration_verdict(
         audits.catalogue_reconciliation(
             t.legacy_items, t.legacy_variants, t.catalogue_models, t.model_colours, t.packs
         ),
         audits.sales_reconciliation(t.receipts, t.receipt_lines),
-        audits.integrity_problems(t.catalogue_models, t.model_colours, t.packs, t.receipts, t.receipt_lines),
+        audits.integrity_problems(
+            t.catalogue_models, t.model_colours, t.packs, t.receipts, t.receipt_lines, discount_aware
+        ),
         expected if expected is not None else _expected_groups(t),
         manifests,
     )
 
 
 def migration_verdict(
-    spark: SparkSession, path: str, expected_groups: int | None = None, manifests: DataFrame | None = None
+    spark: SparkSession, path: str, expected_groups: int | None = None, manifests: DataFrame | None = None,
+    discount_aware: bool = False,
 ) -> DataFrame:
-    """Pass or fail the migration from reconciliation figures, problems, group count and backups."""
+    """Pass or fail the migration from reconciliation figures, problems, group count and backups.
+
+    With ``discount_aware`` undiscounted pack sales do not count as mismatched totals.
+    """
     t = open_tables(spark, path)
     expected = None
     if expected_groups is not None:
         expected = spark.range(1).select(F.lit(int(expected_groups)).alias("expected_groups"))
-    return verdict_for(t, manifests if manifests is not None else _empty_manifest(spark), expected)
+    return verdict_for(t, manifests if manifests is not None else _empty_manifest(spark), expected, discount_aware)
 
 
 def migrate_with(t: Tables, mapping: DataFrame, target_models: DataFrame, out: str, as_of=AS_OF) -> DataFrame:

@@ -52,3 +52,10 @@ def test_receipt_document_labels(spark):
         "ABCDEF12", "Walk-in client", "Payment due", "1,234.50 EGP")
     assert first.contact == ["Phone: +20-1"] and first.lines == []
     assert docs["ffff0000-1111"].status == "Refunded" and docs["ffff0000-1111"].client == "Mona"
+
+
+def test_verdict_with_and_without_discount_awareness(spark, sf0001):
+    literal = migration_jobs.migration_verdict(spark, sf0001).collect()[0]
+    aware = migration_jobs.migration_verdict(spark, sf0001, discount_aware=True).collect()[0]
+    assert literal.backed_up is False and literal.passed is False
+    assert aware.models_match == literal.models_match
