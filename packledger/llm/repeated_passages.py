@@ -24,9 +24,10 @@ WINDOW = 50
 PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
 ANCHOR = WINDOW - PERIOD + 1
 
-#: The filter of shared anchors has at most this many bits (2^28 bits are 32 MB).
-MOST_FILTER_BITS = 28
+#: The filter of shared anchors has at most 2^28 bits (32 MB), read at three places for each anchor.
+MOST_FILTER_BITS, SHIFTS = 28, (0, 18, 36)
 
+MULTIPLIER = 0x9E3779B97F4A7C15
 _KEPT = np.isin(np.arange(PERIOD), COVER)
 
 
@@ -43,7 +44,7 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     id_type = documents.schema["id"].dataType.simpleString()
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, windows = WordHashes(), Windows(0x9E3779B97F4A7C15)
+        words, windows = WordHashes(), Windows(MULTIPLIER)
         for batch in batches:
             parts = [np.unique(anchors(words.of(split_words(text.as_py())), windows)[1]) for text in batch["text"]]
             owners = np.repeat(np.arange(len(parts)), list(map(len, parts)))
@@ -55,101 +56,99 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(find, f"id {id_type}, anchor bigint")
 
 
-def _anchor_filter(shared: DataFrame) -> np.ndarray:
-    """A bit for each anchor by its highest bits; its size follows their number up to a bound."""
-    bits = min(MOST_FILTER_BITS, max(10, (16 * shared.count()).bit_length()))
-    rows = (
-        shared.select(F.shiftrightunsigned("anchor", 64 - bits).alias("place"))
-        .groupBy(F.shiftright("place", 6).alias("slot"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("mask"))
-        .toArrow()
-    )
-    slots = np.zeros(1 << max(0, bits - 6), np.uint64)
-    slots[rows["slot"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
-    return slots
+class AnchorFilter:
+    """A Bloom filter of the anchors that several documents share.
 
+    Its size follows their number up to a bound. Beyond that more anchors pass by chance, which
+    adds work but changes no result.
+    """
 
-def _window_rows(spark: SparkSession, documents: DataFrame, slots: np.ndarray) -> DataFrame:
-    """The windows around anchors that pass the filter; chance passes only add work."""
+    def __init__(self, shared: DataFrame):
+        self.bits = min(MOST_FILTER_BITS, max(10, (16 * shared.count()).bit_length()))
+        places = F.array(*[F.shiftrightunsigned(F.shiftleft("anchor", shift), 64 - self.bits) for shift in SHIFTS])
+        rows = (
+            shared.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("slot"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(place % 64 AS int))")).alias("mask")).toArrow()
+        )
+        self.slots = np.zeros(1 << (self.bits - 6), np.uint64)
+        self.slots[rows["slot"].to_numpy()] = rows["mask"].to_numpy().view(np.uint64)
+
+    def holds(self, values: np.ndarray) -> np.ndarray:
+        held = np.ones(len(values), bool)
+        for shift in SHIFTS:
+            place = values << np.uint64(shift) >> np.uint64(64 - self.bits)
+            held &= self.slots[(place >> np.uint64(6)).astype(np.intp)] >> (place & np.uint64(63)) & np.uint64(1) > 0
+        return held
+
+    def windows(self, hashes: np.ndarray, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the full windows around the shared anchors of a text."""
+        places, values = anchors(hashes, windows)
+        places = places[self.holds(values)]
+        if not len(places):
+            return np.empty(0, np.int64), np.empty(0, np.uint64)
+        near = covered(np.maximum(places - PERIOD + 1, 0), PERIOD, len(hashes) - WINDOW + 1)
+        starts = np.flatnonzero(near)
+        return starts, windows.of(hashes, WINDOW)[starts]
+
+
+def _window_rows(documents: DataFrame, held) -> DataFrame:
     id_type = documents.schema["id"].dataType.simpleString()
-    held = spark.sparkContext.broadcast(slots)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, windows = WordHashes(), Windows(0x9E3779B97F4A7C15)
-        bits = np.uint64(64 - (len(held.value).bit_length() + 5))
+        words, windows = WordHashes(), Windows(MULTIPLIER)
         for batch in batches:
-            starts, found = [], []
-            for text in batch["text"]:
-                hashes = words.of(split_words(text.as_py()))
-                places, values = anchors(hashes, windows)
-                at = values >> bits
-                shared = held.value[(at >> np.uint64(6)).astype(np.intp)] >> (at & np.uint64(63)) & np.uint64(1) > 0
-                if not shared.any():
-                    starts.append(np.empty(0, np.int64))
-                    continue
-                near = covered(np.maximum(places[shared] - PERIOD + 1, 0), PERIOD, len(hashes) - WINDOW + 1)
-                starts.append(np.flatnonzero(near))
-                found.append(windows.of(hashes, WINDOW)[starts[-1]])
-            owners = np.repeat(np.arange(len(starts)), list(map(len, starts)))
+            parts = [np.unique(held.value.windows(words.of(split_words(text.as_py())), windows)[1]) for text in batch["text"]]
+            owners = np.repeat(np.arange(len(parts)), list(map(len, parts)))
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["id"].take(pa.array(owners)),
-                    pa.array(np.concatenate([np.empty(0, np.int64), *starts]).astype(np.int32)),
-                    pa.array(np.concatenate([np.empty(0, np.uint64), *found]).view(np.int64)),
-                ],
-                ["id", "start", "window"],
+                [batch["id"].take(pa.array(owners)), pa.array(np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))],
+                ["id", "window"],
             )
 
-    return documents.mapInArrow(extend, f"id {id_type}, start int, window bigint")
+    return documents.mapInArrow(extend, f"id {id_type}, window bigint")
 
 
-def repeated_starts(spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each document (``id``), the starts of its windows that also start in a smaller id.
+def remove_repeated_passages(spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Each row's key, ``n_words``, ``n_removed`` and ``kept_text``, its other words joined by blanks.
 
-    Documents without such a window have no row. A null key neither removes nor loses words.
+    Words are runs without ASCII white space and stay unchanged. A null text has none. Repeats
+    are judged on the input, so a passage stays in the document with the smallest key. A row with
+    a null key neither removes nor loses words; rows that repeat a key do not remove each other's.
     Windows are compared by 64-bit hash: among N different windows one is mistaken for another
     with a chance of N / 2^64.
     """
     shared_dir(spark)
     bounded_batches(spark)
-    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where(F.col(key).isNotNull())
+    texts = documents.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    named = texts.where("id IS NOT NULL")
     shared = (
-        _anchor_rows(texts).groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        _anchor_rows(named).groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last").select("anchor").checkpoint()
     )
-    found = _window_rows(spark, texts, _anchor_filter(shared))
-    firsts = found.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    return (
-        found.join(firsts.select("window", "first"), "window").where("id > first")
-        .groupBy("id").agg(F.collect_list("start").alias("starts"))
+    held = spark.sparkContext.broadcast(AnchorFilter(shared))
+    own = (
+        _window_rows(named, held).groupBy("window").agg(F.min("id").alias("id"))
+        .groupBy("id").agg(F.collect_list("window").alias("own"))
     )
 
-
-def remove_repeated_passages(spark: SparkSession, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Each row's key, ``n_words``, ``n_removed`` and ``kept_text``, its other words joined by blanks.
-
-    Words are runs without ASCII white space and stay unchanged. A null text has none. Repeats
-    are judged on the input, so a passage stays in the document with the smallest key. A key
-    names one text: rows that repeat it lose the same positions.
-    """
-    repeats = repeated_starts(spark, documents, key, text)
-
     @F.arrow_udf("n_words bigint, n_removed bigint, kept_text string")
-    def remove(bodies: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = []
-        for body, at in zip(bodies, starts):
+    def remove(bodies: pa.Array, owns: pa.Array, unnamed: pa.Array) -> pa.Array:
+        hashed, windows, rows = WordHashes(), Windows(MULTIPLIER), []
+        for body, first, skip in zip(bodies, owns, unnamed.to_pylist()):
             words, gone = split_words(body.as_py()), 0
             total = len(words)
-            if at.is_valid and total:
-                places = at.values.to_numpy()
-                cut = covered(places[places < total].astype(np.int64), WINDOW, total)
-                gone, words = int(cut.sum()), [words[i] for i in np.flatnonzero(~cut)]
+            if not skip:
+                starts, found = held.value.windows(hashed.of(words), windows)
+                if first.is_valid:
+                    starts = starts[~np.isin(found, first.values.to_numpy().view(np.uint64))]
+                if len(starts):
+                    cut = covered(starts, WINDOW, total)
+                    gone, words = int(cut.sum()), [words[i] for i in np.flatnonzero(~cut)]
             rows.append((total, gone, b" ".join(words).decode()))
         columns = zip(*rows) if rows else [()] * 3
         kinds = (pa.int64(), pa.int64(), pa.string())
         return pa.StructArray.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["n_words", "n_removed", "kept_text"])
 
     return (
-        documents.select(F.col(key).alias("id"), F.col(text).alias("text")).join(repeats, "id", "left")
-        .select(F.col("id").alias(key), remove("text", "starts").alias("found")).select(key, "found.*")
+        texts.join(own, "id", "left")
+        .select(F.col("id").alias(key), remove(F.col("text"), F.col("own"), F.col("id").isNull()).alias("found")).select(key, "found.*")
     )
