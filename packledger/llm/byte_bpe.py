@@ -17,7 +17,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packledger.llm.words import bounded_batches, text_groups
@@ -26,7 +26,7 @@ from packledger.llm.words import bounded_batches, text_groups
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces remembered per task.
-REMEMBERED_PIECES = 200_000
+REMEMBERED_PIECES = 500_000
 
 _SHIFT = 32
 
@@ -100,33 +100,42 @@ class BytePairVocabulary:
 
         while waiting:
             rank = heappop(waiting)
-            due = sorted(places.pop(rank))
+            due = places.pop(rank)
+            if len(due) > 1:
+                due.sort()
             for turn, at in enumerate(due):
                 other = right[at]
-                if token[at] < 0 or other < 0 or merges[token[at] << _SHIFT | token[other]] != rank:
+                if other < 0 or token[at] < 0 or merges[token[at] << _SHIFT | token[other]] != rank:
                     continue  # an earlier merge took one of the two
                 token[at], token[other] = rank, -1
                 before, after = left[at], right[other]
                 right[at] = after
-                made = []
+                urgent = False
                 if after >= 0:
                     left[after] = at
-                    made.append((merges[rank << _SHIFT | token[after]], at))
+                    new = merges[rank << _SHIFT | token[after]]
+                    if new is not None:
+                        urgent = new < rank
+                        if new in places:
+                            places[new].append(at)
+                        else:
+                            places[new] = [at]
+                            heappush(waiting, new)
                 if before >= 0:
-                    made.append((merges[token[before] << _SHIFT | rank], before))
-                urgent = False
-                for new, place in made:
-                    if new is None:
-                        continue
-                    urgent |= new < rank
-                    if new in places:
-                        places[new].append(place)
-                    else:
-                        places[new] = [place]
-                        heappush(waiting, new)
+                    new = merges[token[before] << _SHIFT | rank]
+                    if new is not None:
+                        urgent |= new < rank
+                        if new in places:
+                            places[new].append(before)
+                        else:
+                            places[new] = [before]
+                            heappush(waiting, new)
                 if urgent and turn + 1 < len(due):  # a lower rank arose and goes first
-                    places[rank] = due[turn + 1 :]
-                    heappush(waiting, rank)
+                    if rank in places:
+                        places[rank] += due[turn + 1 :]
+                    else:
+                        places[rank] = due[turn + 1 :]
+                        heappush(waiting, rank)
                     break
 
         found = []
@@ -176,6 +185,16 @@ def encode_text(spark: SparkSession, text: Column, vocabulary: BytePairVocabular
     return encode(text)
 
 
+def add_token_ids(documents: DataFrame, vocabulary: BytePairVocabulary, text: str = "text", name: str = "token_ids") -> DataFrame:
+    """``documents`` with one more column, the token ids of every whole text.
+
+    The ids leave through a one-row generator. Spark would otherwise encode a text again for
+    every expression that uses them.
+    """
+    ids = encode_text(documents.sparkSession, F.col(text), vocabulary).alias(name)
+    return documents.select("*", F.inline(F.array(F.struct(ids))))
+
+
 def decode_ids(spark: SparkSession, ids: Column, vocabulary: BytePairVocabulary) -> Column:
     """The bytes that the token ids stand for; null for a null array.
 

@@ -35,9 +35,7 @@ def tokenize_documents(spark: SparkSession, path: str, tokenizers: str | None =
     """Token count and digests of the ids and of the decoded bytes of every document."""
     folder = tokenizers or os.environ["TOKENIZER_DIR"]
     vocabulary = byte_bpe.BytePairVocabulary.read(os.path.join(folder, VOCABULARY_FILE))
-    coded = read(spark, path, "documents").select(
-        "doc_id", byte_bpe.encode_text(spark, F.col("text"), vocabulary).alias("ids")
-    )
+    coded = byte_bpe.add_token_ids(read(spark, path, "documents").select("doc_id", "text"), vocabulary, name="ids")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
