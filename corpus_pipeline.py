@@ -55,7 +55,7 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives the text back."""
     vocabulary = byte_bpe.BytePairVocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    coded = docs.select("doc_id", "lang", "source", "text", byte_bpe.encode_text(spark, F.col("text"), vocabulary).alias("token_ids"))
+    coded = byte_bpe.add_token_ids(docs.select("doc_id", "lang", "source", "text"), vocabulary)
     same = byte_bpe.decode_ids(spark, F.col("token_ids"), vocabulary) == F.coalesce("text", F.lit("")).cast("binary")
     return coded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"), same.alias("round_trip"))
 
