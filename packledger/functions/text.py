@@ -15,7 +15,7 @@ JS_WHITESPACE = (
 _TRIM = rf"^[{JS_WHITESPACE}]+|[{JS_WHITESPACE}]+$"
 
 #: UUID text as the request schemas accept it: 8-4-4-4-12 hex digits.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 
 def js_trim(col: Column) -> Column:

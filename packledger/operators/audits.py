@@ -182,19 +182,19 @@ def integrity_problems(models, colours, packs, receipts, lines, discount_aware:
             F.count_if(F.col("line_count").isNull() & F.col("deleted_at").isNull()).alias("e"),
         )
     )
+    lines_by_problem = line_counts.select(F.expr(
+        "stack(3, 'new_sale_line_without_pack', a, 'incomplete_new_snapshot', b, 'incomplete_legacy_snapshot', c)"
+    ).alias("problem", "records"))
+    receipts_by_problem = r.select(F.expr(
+        "stack(2, 'mismatched_receipt_total', d, 'active_header_only_receipt', e)"
+    ).alias("problem", "records"))
     rows = [
-        ("colour_without_model", orphan_colours.select(F.col("n"))),
-        ("pack_without_colour", orphan_packs.select(F.col("n"))),
-        ("new_sale_line_without_pack", line_counts.select(F.col("a").alias("n"))),
-        ("incomplete_new_snapshot", line_counts.select(F.col("b").alias("n"))),
-        ("incomplete_legacy_snapshot", line_counts.select(F.col("c").alias("n"))),
-        ("mismatched_receipt_total", r.select(F.col("d").alias("n"))),
-        ("active_header_only_receipt", r.select(F.col("e").alias("n"))),
+        orphan_colours.select(F.lit("colour_without_model").alias("problem"), F.col("n").alias("records")),
+        orphan_packs.select(F.lit("pack_without_colour").alias("problem"), F.col("n").alias("records")),
+        lines_by_problem,
+        receipts_by_problem,
     ]
-    return reduce(
-        DataFrame.unionByName,
-        [df.select(F.lit(name).alias("problem"), F.col("n").cast("long").alias("records")) for name, df in rows],
-    )
+    return reduce(DataFrame.unionByName, rows)
 
 
 def header_only_sales(receipts, lines) -> DataFrame:
@@ -501,29 +501,6 @@ SELECT (SELECT count(*) FROM receipts) AS sales,
        (SELECT max(created_at) FROM receipts) AS newest
 """
 
-LEGACY_PRICING_AUDIT_SQL = """
-WITH s AS (SELECT sale_id, sum(quantity * unit_price_at_sale) AS subtotal FROM receipt_lines GROUP BY 1),
-j AS (SELECT s.subtotal, r.discount_percentage, r.total_amount FROM s JOIN receipts r ON r.id = s.sale_id)
-SELECT count(*) FILTER (WHERE discount_percentage > 0) AS discounted_sales,
-       count(*) FILTER (WHERE subtotal <> total_amount) AS subtotal_mismatches,
-       count(*) FILTER (WHERE subtotal < total_amount) AS negative_discounts,
-       CAST(coalesce(sum(subtotal - total_amount), 0) AS DECIMAL(18,2)) AS subtotal_total_difference
-FROM j
-"""
-
-ALLOCATION_AUDIT_SQL = """
-WITH s AS (
-    SELECT sale_id, coalesce(sum(final_line_total), 0) AS f,
-           count(*) FILTER (WHERE discount_allocation < 0 OR discount_allocation > line_subtotal) AS bad
-    FROM receipt_lines GROUP BY 1
-), j AS (SELECT s.f - r.total_amount AS d, s.bad FROM s JOIN receipts r ON r.id = s.sale_id)
-SELECT count(*) FILTER (WHERE d <> 0) AS mismatched_receipts,
-       CAST(coalesce(sum(d), 0) AS DECIMAL(18,2)) AS total_difference,
-       CAST(coalesce(max(abs(d)), 0) AS DECIMAL(18,2)) AS largest_absolute_difference,
-       CAST(coalesce(sum(bad), 0) AS BIGINT) AS invalid_allocations
-FROM j
-"""
-
 CATALOGUE_RECONCILIATION_SQL = """
 WITH pieces AS (
     SELECT CAST(coalesce(sum(v.stock_quantity), 0) AS BIGINT) AS n
@@ -542,21 +519,6 @@ SELECT (SELECT count(*) FROM legacy_items WHERE deleted_at IS NULL) AS legacy_mo
 FROM p, pieces
 """
 
-SALES_RECONCILIATION_SQL = """
-SELECT (SELECT count(*) FROM receipts) AS sales,
-       (SELECT count(*) FROM receipt_lines) AS sale_lines,
-       (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) FROM receipts) AS sale_total,
-       (SELECT CAST(coalesce(sum(final_line_total), 0) AS DECIMAL(18,2)) FROM receipt_lines) AS all_line_total,
-       (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) FROM receipts r
-        WHERE EXISTS (SELECT 1 FROM receipt_lines l WHERE l.sale_id = r.id)) AS receipts_with_lines_total,
-       (SELECT count(*) FROM receipts r
-        WHERE NOT EXISTS (SELECT 1 FROM receipt_lines l WHERE l.sale_id = r.id)) AS header_only_receipts,
-       (SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) FROM receipts r
-        WHERE NOT EXISTS (SELECT 1 FROM receipt_lines l WHERE l.sale_id = r.id)) AS header_only_total,
-       (SELECT CAST(coalesce(sum(final_line_total), 0) AS DECIMAL(18,2)) FROM receipt_lines
-        WHERE pack_id IS NOT NULL) AS new_pack_line_total
-"""
-
 STATE_VERSION_SQL = """
 WITH u AS (
     SELECT updated_at FROM catalogue_models UNION ALL SELECT updated_at FROM model_colours

@@ -3,7 +3,8 @@
 Each add of a pack counts at least one pack (fractions truncated, null as 0) and
 never more than the pack's stock; repeated adds accumulate up to the stock. As
 every add is positive, capping once at the end equals capping after every add,
-so a cart line is a plain aggregate per (cart, pack) with a map-side partial.
+so adds are summed per (cart, pack) first; the packs are joined as stored (their ids are
+unique), which lets Spark split the best-selling pack.
 """
 
 from __future__ import annotations
@@ -16,18 +17,12 @@ from packledger.functions.money import percent_of
 
 def merge_cart_lines(adds: DataFrame, packs: DataFrame) -> DataFrame:
     """One line per (cart, pack) with its quantity, first add and the stock left."""
-    live = packs.where(F.col("is_active")).groupBy(F.col("id").alias("pack_id")).agg(
-        F.first("stock_quantity").alias("stock")
-    )
+    live = packs.where("is_active AND stock_quantity > 0").select(F.col("id").alias("pack_id"), F.col("stock_quantity").alias("stock"))
     asked = F.greatest(F.lit(1), F.coalesce(F.col("number_of_packs"), F.lit(0.0)).cast("long"))
-    counted = (
-        adds.dropDuplicates(["cart_id", "seq"])
+    merged = (
+        adds.dropDuplicates(["cart_id", "seq"]).groupBy("cart_id", "pack_id")
+        .agg(F.min("seq").alias("first_seq"), F.sum(F.least(asked, F.lit(1 << 31))).alias("_sum"))
         .join(live, "pack_id")
-        .withColumn("q", F.least(asked, F.col("stock").cast("long")))
-        .where(F.col("q") > 0)
-    )
-    merged = counted.groupBy("cart_id", "pack_id").agg(
-        F.min("seq").alias("first_seq"), F.sum("q").alias("_sum"), F.first("stock").alias("stock")
     )
     quantity = F.least(F.col("_sum"), F.col("stock").cast("long")).cast("int")
     return merged.select(

@@ -65,7 +65,7 @@ def propose_pack_mapping(items: DataFrame, variants: DataFrame) -> DataFrame:
 def validate_pack_mapping(mapping: DataFrame) -> DataFrame:
     """First failing rule per parsed mapping row, then repeated (model, colour) keys."""
     c = F.col
-    digits = r"^[0-9]+$"
+    digits = r"^[0-9]+\z"
     required = reduce(
         lambda a, b: a | b,
         [c(x) == "" for x in ("modelNumber", "legacyColour", "newColourName", "sizesPerPack",
@@ -78,7 +78,7 @@ def validate_pack_mapping(mapping: DataFrame) -> DataFrame:
         .when(c("approved") != "true", "not_approved")
         .when(~c("stockQuantity").rlike(digits), "bad_stock")
         .when(~c("sizesPerPack").rlike(digits) | (sizes < 1) | (sizes > MAX_SIZES) | sizes.isNull(), "bad_sizes")
-        .when(stock > MAX_STOCK, "stock_too_large")
+        .when((stock > MAX_STOCK) | stock.isNull(), "stock_too_large")
     )
     key = [F.lower(js_trim(c("modelNumber"))).alias("_m"), F.lower(js_trim(c("legacyColour"))).alias("_c")]
     keyed = mapping.select("file_name", "line_no", *key, reason.alias("reason"))
@@ -273,13 +273,16 @@ def backfill_variant_sizes(variants: DataFrame, items: DataFrame | None = None)
 
 
 def latest_manifest(manifests: DataFrame) -> DataFrame:
-    """The rows of the newest backup run (ties by larger sale total); none without a backup."""
+    """The newest backup run, one row per table (ties by larger sale total); none without a backup.
+
+    Runs that share both time and total are one run; the larger count stands.
+    """
     runs = manifests.select("created_at", "sale_total").distinct()
     newest = runs.agg(F.max_by(F.struct("created_at", "sale_total"), F.struct("created_at", "sale_total")).alias("r"))
     pick = newest.select(F.col("r.created_at").alias("created_at"), F.col("r.sale_total").alias("sale_total"))
-    return manifests.join(pick, ["created_at", "sale_total"], "left_semi").select(
-        "table_name", "rows", "created_at", "sale_total"
-    )
+    return manifests.join(pick, ["created_at", "sale_total"], "left_semi").groupBy(
+        "table_name", "created_at", "sale_total"
+    ).agg(F.max("rows").alias("rows")).select("table_name", "rows", "created_at", "sale_total")
 
 
 def backup_diff(now: dict[str, DataFrame], backup: dict[str, DataFrame]) -> DataFrame:

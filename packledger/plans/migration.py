@@ -174,15 +174,12 @@ def migrate_to_packs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def backup_diff(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
-    """Rollback check: back up the tables, apply the request log, compare with the backup by id."""
-    from packledger.streaming.requests import apply_requests
-
+    """Rollback check: compare the stored tables with their backup by id."""
     t = open_tables(spark, path)
     out = run_dir(spark, "backup-diff")
     backup.backup_with_manifest(spark, domain_frames(t), os.path.join(out, "backup"), as_of)
     saved = backup.read_backup(spark, os.path.join(out, "backup"), schemas.DOMAIN_TABLES)
-    now, _ = apply_requests(t)
-    return migration.backup_diff(now, saved)
+    return migration.backup_diff(domain_frames(t), saved)
 
 
 def proposal_as_mapping(proposal: DataFrame) -> DataFrame:
