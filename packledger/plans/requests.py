@@ -8,6 +8,7 @@ the shared work directory. It returns one outcome row per request.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from packledger.functions import bodies
 from packledger.functions.money import normalize_money as clean_amount
 from packledger.functions.requests import route
+from packledger.functions.text import uid_from
 from packledger.operators import changes, checkout, models, validation
 from packledger.session import run_dir, shared_dir
 from packledger.sources.tables import Tables, open_tables
@@ -82,9 +84,11 @@ def price_lines(spark: SparkSession, path: str) -> DataFrame:
     return priced_lines(open_tables(spark, path))[2]
 
 
-def reservation(t: Tables):
+def reservation(t: Tables, storable_only: bool = True):
     """Decisions and remaining stock for every order that passed all checks before stock.
 
+    With ``storable_only``, orders whose total is too large for the money type take no stock.
+
     The checked, resolved and priced requests feed several outputs, so each is
     materialised once in the shared checkpoint folder instead of being re-derived.
     """
@@ -93,7 +97,8 @@ def reservation(t: Tables):
     valid, resolved, priced = keep(valid), keep(resolved), keep(priced)
     fields = keep(validation.sale_fields(valid))
     amounts = keep(checkout.order_amounts(priced, fields))
-    orders = fields.join(amounts.where(F.col("amount_problem").isNull()).select("request_id"), "request_id")
+    fits = F.col("amount_problem").isNull() if storable_only else F.col("paid") <= F.col("total")
+    orders = fields.join(amounts.where(fits).select("request_id"), "request_id")
     decisions, remaining = checkout.reserve_stock(
         orders.select("request_id", "requested_at"),
         priced.join(orders.select("request_id"), "request_id", "left_semi"),
@@ -106,7 +111,7 @@ def reservation(t: Tables):
 def reserve_stock(spark: SparkSession, path: str) -> DataFrame:
     """Serve valid orders in request order against pack stock; write the remaining stock."""
     t = open_tables(spark, path)
-    *_, decisions, remaining = reservation(t)
+    *_, decisions, remaining = reservation(t, storable_only=False)
     out = run_dir(spark, "reserve-stock")
     remaining.write.parquet(os.path.join(out, "packs"))
     decisions.write.parquet(os.path.join(out, "decisions"))
@@ -127,6 +132,13 @@ def _write(spark: SparkSession, out: str, frames: dict[str, DataFrame]) -> dict[
     return written
 
 
+def _write_and_log(spark: SparkSession, out: str, event: str, frames: dict[str, DataFrame]) -> DataFrame:
+    """Write the tables and outcomes of a job, then the events that these outcomes log."""
+    outcomes = _write(spark, out, frames)["outcomes"]
+    _write(spark, out, {"events": changes.request_events(event, outcomes)})
+    return outcomes
+
+
 def apply_checkouts(t: Tables) -> dict[str, DataFrame]:
     """Checkout outcomes with the appended receipts and lines and the reserved pack stock."""
     valid, resolved, priced, fields, amounts, decisions, remaining = reservation(t)
@@ -135,7 +147,12 @@ def apply_checkouts(t: Tables) -> dict[str, DataFrame]:
     accepted = decisions.where("accepted").select("request_id")
     receipts_new = changes.new_receipts(fields, amounts, accepted)
     lines_new = changes.new_lines(priced, accepted, c)
+    line_counts = priced.join(accepted, "request_id", "left_semi").groupBy("request_id").agg(F.count(F.lit(1)).alias("lines"))
+    created = receipts_new.select(F.col("id").alias("target_id"), F.col("created_at").alias("requested_at")).join(
+        line_counts.withColumn("target_id", uid_from(F.lit("sale"), F.col("request_id"))), "target_id"
+    )
     return {
+        "events": changes.request_events("sale_created", created.withColumn("outcome", F.lit("created"))),
         "outcomes": changes.checkout_outcomes(c, validated, resolved, amounts, decisions),
         "receipts": t.receipts.unionByName(receipts_new),
         "receipt_lines": t.receipt_lines.unionByName(lines_new),
@@ -153,8 +170,8 @@ def settle_payments(spark: SparkSession, path: str) -> DataFrame:
     """Apply logged pay requests; write the receipts with the settled values."""
     t = open_tables(spark, path)
     outcomes, receipts = changes.settle_payments(route(t.api_requests, "pay"), t.receipts)
-    written = _write(spark, run_dir(spark, "settle"), {"outcomes": outcomes, "receipts": receipts})
-    return written["outcomes"].drop("requested_at")
+    outcomes = _write_and_log(spark, run_dir(spark, "settle"), "sale_paid", {"outcomes": outcomes, "receipts": receipts})
+    return outcomes.drop("requested_at")
 
 
 def refund_receipts(spark: SparkSession, path: str) -> DataFrame:
@@ -163,10 +180,10 @@ def refund_receipts(spark: SparkSession, path: str) -> DataFrame:
     outcomes, receipts, packs, variants = changes.refund_receipts(
         route(t.api_requests, "refund"), t.receipts, t.receipt_lines, t.packs, t.legacy_variants
     )
-    written = _write(spark, run_dir(spark, "refund"), {
+    outcomes = _write_and_log(spark, run_dir(spark, "refund"), "sale_refunded", {
         "outcomes": outcomes, "receipts": receipts, "packs": packs, "legacy_variants": variants,
     })
-    return written["outcomes"].drop("requested_at")
+    return outcomes.drop("requested_at")
 
 
 def purge_receipts(spark: SparkSession, path: str, refund_first: bool = False) -> DataFrame:
@@ -185,8 +202,8 @@ def purge_receipts(spark: SparkSession, path: str, refund_first: bool = False) -
             route(t.api_requests, "purge"), t.receipts, t.receipt_lines
         )
         frames = {"outcomes": outcomes, "receipts": receipts, "receipt_lines": lines}
-    written = _write(spark, run_dir(spark, "purge"), frames)
-    return written["outcomes"].drop("requested_at")
+    outcomes = _write_and_log(spark, run_dir(spark, "purge"), "sale_deleted_permanently", frames)
+    return outcomes.drop("requested_at")
 
 
 def purge_after_refund(t: Tables):
@@ -206,10 +223,10 @@ def deactivate_models(spark: SparkSession, path: str) -> DataFrame:
     outcomes, models, colours, packs = changes.deactivate_models(
         route(t.api_requests, "deactivate_model"), t.catalogue_models, t.model_colours, t.packs
     )
-    written = _write(spark, run_dir(spark, "deactivate"), {
+    outcomes = _write_and_log(spark, run_dir(spark, "deactivate"), "model_deactivated", {
         "outcomes": outcomes, "catalogue_models": models, "model_colours": colours, "packs": packs,
     })
-    return written["outcomes"].drop("requested_at")
+    return outcomes.drop("requested_at")
 
 
 def model_requests(t: Tables) -> DataFrame:
@@ -245,10 +262,10 @@ def create_models(spark: SparkSession, path: str) -> DataFrame:
     """Apply logged model creations; write the catalogue with the new trees."""
     t = open_tables(spark, path)
     outcomes, m, c, p = apply_creates(t)
-    written = _write(spark, run_dir(spark, "create-models"), {
+    outcomes = _write_and_log(spark, run_dir(spark, "create-models"), "model_created", {
         "outcomes": outcomes, "catalogue_models": m, "model_colours": c, "packs": p,
     })
-    return written["outcomes"]
+    return outcomes
 
 
 def apply_edits(t: Tables):
@@ -268,21 +285,14 @@ def update_models(spark: SparkSession, path: str) -> DataFrame:
     """Apply logged nested model edits with version checks; write the catalogue."""
     t = open_tables(spark, path)
     outcomes, m, c, p = apply_edits(t)
-    written = _write(spark, run_dir(spark, "update-models"), {
+    outcomes = _write_and_log(spark, run_dir(spark, "update-models"), "model_updated", {
         "outcomes": outcomes, "catalogue_models": m, "model_colours": c, "packs": p,
     })
-    return written["outcomes"]
+    return outcomes
 
 
 def audit_log(t: Tables) -> DataFrame:
     """One event per successful change made by the request jobs over the same tables."""
-    applied = apply_checkouts(t)
-    lines_per_sale = applied["receipt_lines"].groupBy("sale_id").agg(F.count(F.lit(1)).alias("n"))
-    created = applied["outcomes"].where(F.col("outcome") == "created").join(
-        checkouts(t).select("request_id", "requested_at"), "request_id"
-    ).join(lines_per_sale, "sale_id").select(
-        "request_id", F.col("sale_id").alias("target_id"), "requested_at", F.col("n").alias("detail")
-    )
     pays, _ = changes.settle_payments(route(t.api_requests, "pay"), t.receipts)
     refunds, *_ = changes.refund_receipts(
         route(t.api_requests, "refund"), t.receipts, t.receipt_lines, t.packs, t.legacy_variants
@@ -293,22 +303,12 @@ def audit_log(t: Tables) -> DataFrame:
     )
     made, *_ = apply_creates(t)
     edited, *_ = apply_edits(t)
-
-    def picked(df, cond, target="target_id", detail=None):
-        return df.where(cond).select(
-            "request_id", F.col(target).alias("target_id"), "requested_at",
-            (F.col(detail) if detail else F.lit(None)).cast("string").alias("detail"),
-        )
-
-    return changes.audit_events(
-        sale_created=created,
-        sale_paid=picked(pays, F.col("outcome") != "not_found", detail="outcome"),
-        sale_refunded=picked(refunds, F.col("outcome").isin("refunded", "unchanged"), detail="outcome"),
-        sale_deleted_permanently=picked(purges, F.col("outcome") == "purged", detail="lines_removed"),
-        model_created=picked(made, F.col("outcome") == "created", target="model_id"),
-        model_updated=picked(edited, F.col("outcome") == "updated", target="model_id"),
-        model_deactivated=picked(deletes, F.col("outcome") == "deactivated"),
-    )
+    outcomes = {
+        "sale_paid": pays, "sale_refunded": refunds, "sale_deleted_permanently": purges,
+        "model_created": made, "model_updated": edited, "model_deactivated": deletes,
+    }
+    events = [changes.request_events(event, frame) for event, frame in outcomes.items()]
+    return reduce(DataFrame.unionByName, events, apply_checkouts(t)["events"])
 
 
 def request_audit_log(spark: SparkSession, path: str) -> DataFrame:
