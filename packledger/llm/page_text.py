@@ -1,9 +1,9 @@
 """Main text of web pages, told from the page frame by markup and by comparing similar pages.
 
-Pages of one host are sorted by URL path, and each is aligned with its neighbours on either
-side. Lines outside a marked article that the longest common subsequence of two pages holds are
-the site's frame (menus, notices, footers) and are deleted. What remains is kept unless its
-element or class names say that it is not part of the article.
+The markup decides first: a marked article is the text, and elements or classes that name a menu,
+notice or footer are not. Then pages of one host are sorted by URL path, and each is aligned with the
+nearest pages of other content on either side. Lines that the longest common subsequence of two
+pages holds are the site's frame and are deleted, except in a marked article.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from html.parser import HTMLParser
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packledger.functions.ordering import global_position
@@ -33,6 +33,8 @@ _FRAME_NAME = re.compile(
     re.IGNORECASE,
 )
 _MAIN, _OTHER, _DROPPED = 2, 1, 0
+#: Positions scanned together for runs of copies.
+BLOCK = 256
 
 
 class _Blocks(HTMLParser):
@@ -132,84 +134,135 @@ def shared_lines(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return held
 
 
+def text_lines(html: str | None) -> tuple[list[str], bool]:
+    """The lines that the markup leaves to the text, and whether it marks them as an article."""
+    blocks = page_blocks(html)
+    marked = any(kind == _MAIN for _, kind in blocks)
+    return [text for text, kind in blocks if kind == (_MAIN if marked else _OTHER)], marked
+
+
 def _line_hash(line: str) -> int:
-    return xxhash.xxh3_64_intdigest(line.encode()) - (1 << 63)
+    """48 bits of hash, then the line's length in 16 bits."""
+    return ((xxhash.xxh3_64_intdigest(line.encode()) >> 16 << 16) | min(len(line), 0xFFFF)) - (1 << 63)
+
+
+def alike(one: np.ndarray, other: np.ndarray) -> bool:
+    """Whether the lines that two pages share outweigh the rest of either, so that one may be a copy of the other.
+
+    A line weighs the square of its length: a frame is many short lines, an article few long ones.
+    """
+    one, other = np.unique(one), np.unique(other)
+    shared, first, second = (((lines & 0xFFFF).astype(float) ** 2).sum() for lines in (np.intersect1d(one, other), one, other))
+    return bool(2 * shared >= min(first, second))
 
 
-def _outside(html: Column) -> Column:
-    """Hashes of the lines outside a marked article, in page order."""
+def _hashed(html: Column) -> Column:
+    """Hashes of the page's text lines in page order, and whether they are a marked article."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("struct<lines:array<bigint>,marked:boolean>")
     def hashes(batch: pa.Array) -> pa.Array:
-        return pa.array([[_line_hash(text) for text, kind in page_blocks(one.as_py()) if kind != _MAIN] for one in batch], pa.list_(pa.int64()))
+        found = [text_lines(one.as_py()) for one in batch]
+        lines = pa.array([[_line_hash(line) for line in lines] for lines, _ in found], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([lines, pa.array([marked for _, marked in found], pa.bool_())], ["lines", "marked"])
 
-    return hashes(html)
+    return hashes.asNondeterministic()(html)  # so that no filter repeats the parsing
 
 
-def _frame(own: Column, before: Column, after: Column) -> Column:
-    """Places of own lines that a neighbouring page shares in the same order."""
+def _compare(own: Column, before: Column, after: Column) -> Column:
+    """Places of own lines that a page with other content shares in the same order, and which of the two pages are alike."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<frame:array<int>,like_before:boolean,like_after:boolean>")
     def align(owns: pa.Array, befores: pa.Array, afters: pa.Array) -> pa.Array:
-        found = []
+        found, like = [], ([], [])
         for one, *others in zip(owns, befores, afters):
             lines = one.values.to_numpy()
             held = np.zeros(len(lines), bool)
-            for other in others:
-                if other.is_valid:
+            for other, flags in zip(others, like):
+                flags.append(other.is_valid and alike(lines, other.values.to_numpy()))
+                if other.is_valid and not flags[-1]:
                     held |= shared_lines(lines, other.values.to_numpy())
             found.append(np.flatnonzero(held).astype(np.int32))
-        return pa.array(found, pa.list_(pa.int32()))
+        columns = [pa.array(found, pa.list_(pa.int32())), *[pa.array(flags, pa.bool_()) for flags in like]]
+        return pa.StructArray.from_arrays(columns, ["frame", "like_before", "like_after"])
 
     return align(own, before, after)
 
 
+def _beside(pages: DataFrame, placed: DataFrame, before: Column, after: Column) -> DataFrame:
+    """``pages`` compared with the pages of their host at two positions."""
+    others = placed.select("host", F.col("position").alias("at"), F.col("lines").alias("other"))
+    return (
+        pages.withColumn("at", before).join(others, ["host", "at"], "left").withColumnRenamed("other", "before")
+        .withColumn("at", after).join(others, ["host", "at"], "left").withColumnRenamed("other", "after")
+        .select("id", "page", "host", "position", "marked", "lines", _compare(F.col("lines"), F.col("before"), F.col("after")).alias("found"))
+        .select("id", "page", "host", "position", "marked", "lines", "found.*")
+    )
+
+
+def _run_ends(copies: DataFrame) -> DataFrame:
+    """``copies`` with the ``first`` and ``last`` position of their run of pages each like the next.
+
+    Positions are scanned in blocks, and each block takes over what the blocks around it know.
+    """
+    marks = copies.withColumn("block", F.expr(f"position div {BLOCK}")).withColumn("start", F.expr("if(like_before, null, position)")).withColumn("end", F.expr("if(like_after, null, position)"))
+    blocks = marks.groupBy("block").agg(F.max("start").alias("start"), F.min("end").alias("end"))
+    across, inside = Window.orderBy("block"), Window.partitionBy("block").orderBy("position")
+    around = blocks.select(
+        "block", F.max("start").over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"),
+        F.min("end").over(across.rowsBetween(1, Window.unboundedFollowing)).alias("later"),
+    )
+    return marks.select(
+        "*", F.max("start").over(inside.rowsBetween(Window.unboundedPreceding, 0)).alias("near_start"),
+        F.min("end").over(inside.rowsBetween(0, Window.unboundedFollowing)).alias("near_end"),
+    ).join(around, "block").select(*copies.columns, F.coalesce("near_start", "earlier").alias("first"), F.coalesce("near_end", "later").alias("last"))
+
+
+def _page(url: str, html: str) -> Column:
+    return F.xxhash64(F.col(url), F.col(html)).alias("page")
+
+
 def frame_lines(spark: SparkSession, pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
-    """``id`` and ``frame``: places, among the lines outside the article, of those shared with a neighbour.
+    """``id``, ``page`` (hash of address and markup) and ``frame``: places of the text lines that belong to the site.
 
-    Neighbours are the pages before and after in the order of host, path and key. Only hashes of
-    the lines travel. Pages without a URL have no neighbour.
+    Each page is compared with the nearest pages before and after it, in the order of host, path
+    and key, that are no copies of it; a run of pages each like the next is passed over as one. A
+    marked article has no frame. Only hashes of the lines travel. Pages without a URL have no neighbour.
     """
     bounded_batches(spark, 200)
-    address = F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)", 2)
-    lines = pages.select(F.col(key).alias("id"), F.lower(address).alias("host"), path.alias("path"), _outside(F.col(html)).alias("lines")).where("id IS NOT NULL AND host != ''")
-    placed = global_position(lines, [F.col("host"), F.col("path"), F.col("id")])
-    before = placed.select("host", (F.col("position") + 1).alias("position"), F.col("lines").alias("before"))
-    after = placed.select("host", (F.col("position") - 1).alias("position"), F.col("lines").alias("after"))
-    return (
-        placed.join(before, ["host", "position"], "left").join(after, ["host", "position"], "left")
-        .select("id", _frame(F.col("lines"), F.col("before"), F.col("after")).alias("frame"))
+    address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
+    lines = (
+        pages.select(
+            F.col(key).alias("id"), _page(url, html), F.lower(F.regexp_extract(F.col(url), address, 1)).alias("host"),
+            F.regexp_extract(F.col(url), address, 2).alias("path"), F.col(html).alias("html"),
+        )
+        .where("id IS NOT NULL AND host != ''").select("id", "page", "host", "path", _hashed(F.col("html")).alias("found"))
+        .where("size(found.lines) > 0").select("id", "page", "host", "path", "found.*")
     )
+    placed = global_position(lines, [F.col("host"), F.col("path"), F.col("id"), F.col("page")])
+    near = _beside(placed, placed, F.col("position") - 1, F.col("position") + 1).checkpoint()
+    copies = _run_ends(near.where("like_before OR like_after"))
+    far = _beside(copies, placed, F.col("first") - 1, F.col("last") + 1)
+    return near.where("NOT (like_before OR like_after)").unionByName(far).select("id", "page", F.when(~F.col("marked"), F.col("frame")).alias("frame"))
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Key, url and ``text`` of every page: the article's blocks in page order, one a line.
 
-    White space inside a block becomes one blank. If the page marks an article, that is the text;
-    otherwise all blocks count that neither the comparison nor their markup assigns to the
-    frame. A null page gives an empty text. Rows that repeat a key share one comparison.
+    White space inside a block becomes one blank. If the page marks an article, only its blocks
+    count, otherwise all that their markup does not assign to the frame; those that the comparison
+    assigns to the frame go. A null page gives an empty text. Whole copies of a row share one comparison.
     """
-    frames = frame_lines(spark, pages, key, url, html).dropDuplicates(["id"])
+    frames = frame_lines(spark, pages, key, url, html).dropDuplicates(["id", "page"])
 
     @F.arrow_udf("string")
     def text(bodies: pa.Array, frame: pa.Array) -> pa.Array:
         found = []
         for body, places in zip(bodies, frame):
-            blocks, shared = page_blocks(body.as_py()), set(places.as_py() or ())
-            marked = any(kind == _MAIN for _, kind in blocks)
-            kept, place = [], 0
-            for line, kind in blocks:
-                if kind == _MAIN:
-                    kept.append(line)
-                    continue
-                if kind == _OTHER and not marked and place not in shared:
-                    kept.append(line)
-                place += 1
-            found.append("\n".join(kept))
+            lines, shared = text_lines(body.as_py())[0], set(places.as_py() or ())
+            found.append("\n".join(line for place, line in enumerate(lines) if place not in shared))
         return pa.array(found, pa.string())
 
     return (
-        pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(html).alias("html")).join(frames, "id", "left")
+        pages.select(F.col(key).alias("id"), _page(url, html), F.col(url).alias("url"), F.col(html).alias("html")).join(frames, ["id", "page"], "left")
         .select(F.col("id").alias(key), F.col("url").alias(url), text("html", "frame").alias("text"))
     )

@@ -42,6 +42,20 @@ def test_lines_shared_with_neighbours_go_from_plain_markup(spark):
     assert found[9].startswith("Our shop\n")
 
 
+def test_copies_on_one_host_keep_their_article(spark):
+    """Made-up pages: exact copies, one path under two queries, and near copies, with and without other pages around."""
+    story = lambda name: [f"{name} paragraph {part} tells at some length what happened there" for part in range(6)]
+    page = lambda lines: "".join(f"<div>{line}</div>" for line in ["Our shop", *lines, "Call us"])
+    near = lambda at: [*story("copied"), f"Edition {at}"]
+    rows = [(at, f"http://only.example/a?copy={at}", page(story("same"))) for at in range(3)] + [(0, "http://only.example/a?copy=0", page(story("same")))]
+    rows += [(100 + at, f"http://mixed.example/m/{at:03}", page(near(at))) for at in range(300)]
+    rows += [(500, "http://mixed.example/a", page(story("first"))), (501, "http://mixed.example/z", page(story("last")))]
+    found = {row["page_id"]: row["text"].split("\n") for row in extract_text(spark, spark.createDataFrame(rows, PAGES)).collect()}
+    assert all(found[at] == ["Our shop", *story("same"), "Call us"] for at in range(3))
+    assert all(found[100 + at] == near(at) for at in range(300))
+    assert found[500] == story("first") and found[501] == story("last")
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(1, None, "<p>a"), (2, "no address", None), (None, "http://x.example/", "<p>b</p>"), (3, "http://x.example/", ""), (3, "http://x.example/", "")]
     rows += [(4, "http://x.example/long", "<p>" + "word " * 200_000)]
