@@ -3,7 +3,8 @@
 The markup decides first: a marked article is the text, and elements or classes that name a menu,
 notice or footer are not. Then pages of one host are sorted by URL path, and each is aligned with the
 nearest pages of other content on either side. Lines that the longest common subsequence of two
-pages holds are the site's frame and are deleted, except in a marked article.
+pages holds are the site's frame and are deleted; inside a marked article, only if most articles
+of the site repeat them.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ _FRAME_NAME = re.compile(
     re.IGNORECASE,
 )
 _MAIN, _OTHER, _DROPPED = 2, 1, 0
+#: Fewer articles than this do not show that a site repeats a line in all of them.
+LEAST_ARTICLES = 3
 #: Positions scanned together for runs of copies.
 BLOCK = 256
 
@@ -225,8 +228,9 @@ def frame_lines(spark: SparkSession, pages: DataFrame, key: str = "page_id", url
     """``id``, ``page`` (hash of address and markup) and ``frame``: places of the text lines that belong to the site.
 
     Each page is compared with the nearest pages before and after it, in the order of host, path
-    and key, that are no copies of it; a run of pages each like the next is passed over as one. A
-    marked article has no frame. Only hashes of the lines travel. Pages without a URL have no neighbour.
+    and key, that are no copies of it; a run of pages each like the next is passed over as one. In
+    a marked article only lines go that most articles of the host share in this way. Only hashes
+    of the lines travel. Pages without a URL have no neighbour.
     """
     bounded_batches(spark, 200)
     address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
@@ -242,7 +246,20 @@ def frame_lines(spark: SparkSession, pages: DataFrame, key: str = "page_id", url
     near = _beside(placed, placed, F.col("position") - 1, F.col("position") + 1).checkpoint()
     copies = _run_ends(near.where("like_before OR like_after"))
     far = _beside(copies, placed, F.col("first") - 1, F.col("last") + 1)
-    return near.where("NOT (like_before OR like_after)").unionByName(far).select("id", "page", F.when(~F.col("marked"), F.col("frame")).alias("frame"))
+    compared = near.where("NOT (like_before OR like_after)").unionByName(far).select(
+        "id", "page", "host", "marked", "frame", F.transform("frame", lambda place: F.get("lines", place)).alias("shared")
+    ).checkpoint()
+    articles = compared.where("marked")
+    habits = (
+        articles.select("host", F.explode(F.array_distinct("shared")).alias("line")).groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"))
+        .join(articles.groupBy("host").agg(F.count(F.lit(1)).alias("articles")), "host")
+        .where((F.col("n") >= LEAST_ARTICLES) & (2 * F.col("n") > F.col("articles"))).groupBy("host").agg(F.collect_set("line").alias("habits"))
+        .checkpoint()  # so that the join below can split a large host
+    )
+    habitual = F.filter("frame", lambda place, at: F.array_contains("habits", F.get("shared", at)))
+    return compared.join(habits, "host", "left").select(
+        "id", "page", F.when(~F.col("marked"), F.col("frame")).when(F.col("habits").isNotNull(), habitual).alias("frame")
+    )
 
 
 def extract_text(spark: SparkSession, pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:

@@ -56,6 +56,14 @@ def test_copies_on_one_host_keep_their_article(spark):
     assert found[500] == story("first") and found[501] == story("last")
 
 
+def test_lines_that_a_site_repeats_in_every_article_go(spark):
+    """Made-up pages with a notice inside the marked article; a sentence that only two of them share stays."""
+    page = lambda at: f"<main><p>We value your privacy</p><p>Story {at} is told here at length</p><p>Weather {at // 2}</p></main><p>Imprint</p>"
+    rows = [(at, f"http://news.example/{at}", page(at)) for at in range(6)]
+    found = {row["page_id"]: row["text"] for row in extract_text(spark, spark.createDataFrame(rows, PAGES)).collect()}
+    assert found == {at: f"Story {at} is told here at length\nWeather {at // 2}" for at in range(6)}
+
+
 def test_odd_rows_and_empty_table(spark):
     rows = [(1, None, "<p>a"), (2, "no address", None), (None, "http://x.example/", "<p>b</p>"), (3, "http://x.example/", ""), (3, "http://x.example/", "")]
     rows += [(4, "http://x.example/long", "<p>" + "word " * 200_000)]
