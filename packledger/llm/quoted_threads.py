@@ -25,7 +25,7 @@ def _normal(text: Column) -> Column:
 
 
 def parse_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``level`` (deepest quote), ``own`` text and normalised texts of levels 0 to 2, with level 1 by line."""
+    """``id``, ``own`` text and normalised texts of levels 0 to 2, with level 1 by line."""
     lines = F.transform(
         F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n"),
         lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text")),
@@ -35,8 +35,7 @@ def parse_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
         return F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: line["text"])
 
     return messages.select(F.col(key).alias("id"), lines.alias("lines")).where("id IS NOT NULL").select(
-        "id", F.array_max(F.transform("lines", lambda line: line["level"])).alias("level"),
-        F.btrim(F.array_join(at(0), "\n"), F.lit(" \t\n")).alias("own"),
+        "id", F.btrim(F.array_join(at(0), "\n"), F.lit(" \t\n")).alias("own"),
         *[_normal(F.array_join(at(level), " ")).alias(f"level_{level}") for level in range(3)],
         F.transform(at(0), _normal).alias("own_lines"), F.transform(at(1), _normal).alias("quoted_lines"),
     )
@@ -49,23 +48,23 @@ def _key(kind: int, *parts: str | Column) -> Column:
 def find_parents(parsed: DataFrame) -> DataFrame:
     """``id`` and ``parent`` of every message whose quotation is found in an earlier message.
 
-    A parent has fewer quote levels, or as many and a smaller id, so replies form no circle. If
-    several messages hold a passage, the first in that order stands for all: a sentence that
-    everybody quotes costs one link for each reply.
+    A parent has a smaller id, so replies form no circle, however much each of them trims. If
+    several messages hold a passage, the first stands for all: a sentence that everybody quotes
+    costs one link for each reply.
     """
     named = F.array(_key(0, "level_0", "level_1"), _key(1, "level_0"))
     by_line = F.transform(F.array_distinct(F.filter("own_lines", lambda line: line != "")), lambda line: _key(2, line))
     sources = (
-        parsed.where("level_0 != ''").select("id", "level", F.explode(F.concat(named, by_line)).alias("key"))
-        .groupBy("key").agg(F.min(F.struct("level", "id")).alias("source"))
+        parsed.where("level_0 != ''").select("id", F.explode(F.concat(named, by_line)).alias("key"))
+        .groupBy("key").agg(F.min("id").alias("source"))
     )
     longest = F.array_max(F.transform("quoted_lines", lambda line: F.struct(F.length(line).alias("size"), line.alias("line"))))["line"]
     quotes = parsed.where("level_1 != ''").select(
-        "id", "level", F.explode(F.array(_key(0, "level_1", "level_2"), _key(1, "level_1"), _key(2, longest))).alias("key")
+        "id", F.explode(F.array(_key(0, "level_1", "level_2"), _key(1, "level_1"), _key(2, longest))).alias("key")
     )
     return (
-        quotes.join(sources, "key").where(F.col("source") < F.struct("level", "id"))
-        .groupBy("id").agg(F.min(F.struct("key.kind", "source")).alias("best")).select("id", F.col("best.source.id").alias("parent"))
+        quotes.join(sources, "key").where("source < id")
+        .groupBy("id").agg(F.min(F.struct("key.kind", "source")).alias("best")).select("id", F.col("best.source").alias("parent"))
     )
 
 

@@ -25,6 +25,11 @@ def test_replies_follow_their_quotations(spark):
     }
 
 
+def test_a_reply_that_trims_more_than_its_parent(spark):
+    found = rebuilt(spark, [(1, "a"), (2, "> a\nb"), (3, "> > a\n> b\nc"), (4, "> c\nd"), (5, "> > c\n> d\ne"), (6, "> e\nf")])
+    assert {key: row[:3] for key, row in found.items()} == {at: (1, at - 1, at - 1 or None) for at in range(1, 7)}
+
+
 def test_a_long_thread_and_a_much_quoted_message(spark):
     messages = [(0, "turn 0")] + [(at, f"> > turn {at - 2}\n> turn {at - 1}\nturn {at}") for at in range(2, 40)]
     messages[1:1] = [(1, "> turn 0\nturn 1")]
