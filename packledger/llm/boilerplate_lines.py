@@ -27,7 +27,7 @@ def _lines(text: Column) -> Column:
 
 
 def boilerplate_lines(documents: DataFrame, key: str, text: str, site: str, least_sites: int = LEAST_SITES) -> DataFrame:
-    """``line`` (its hash) and ``keeper`` (hash of the first text with it) of lines on many sites.
+    """``line`` (its hash) and ``keeper`` (``id`` and text hash ``body`` of the first document with it) of lines on many sites.
 
     Exact copies of a text count once, at their smallest key, so a much copied document does
     not turn into boilerplate. Blank lines and rows without key, text or site count for nothing.
@@ -45,7 +45,7 @@ def boilerplate_lines(documents: DataFrame, key: str, text: str, site: str, leas
     spread = (
         places.groupBy("line")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", 12)).alias("sites"), F.min(F.struct("id", "body")).alias("first"))
-        .where(F.col("sites") >= low).select("line", "sites", F.col("first.body").alias("keeper")).checkpoint()
+        .where(F.col("sites") >= low).select("line", "sites", F.col("first").alias("keeper")).checkpoint()
     )
     near = spread.where(F.col("sites") <= high)
     exact = (
@@ -60,13 +60,14 @@ def remove_boilerplate(
 ) -> DataFrame:
     """The rows of ``documents`` without boilerplate lines; all columns and rows stay.
 
-    A boilerplate line stays in the text that had it first, so no line vanishes from the corpus.
-    Rows with a null key keep their text; rows that repeat a key lose the same lines.
+    A boilerplate line stays in the document that had it first, so no line vanishes from the corpus;
+    copies of that document lose it. Rows with a null key keep their text; rows that repeat a key
+    and its text lose the same lines.
     """
     found = boilerplate_lines(documents, key, text, site, least_sites)
     own = documents.select(F.col(key).alias("id"), F.xxhash64(F.col(text)).alias("body"), F.explode(F.array_distinct(F.transform(_lines(F.col(text)), _line_hash))).alias("line"))
-    gone = own.where("id IS NOT NULL").join(found, "line").where("body != keeper").groupBy("id").agg(F.collect_set("line").alias("gone"))
-    whole = documents.select(F.col(key).alias("id"), F.struct(*[F.col(name) for name in documents.columns]).alias("row")).join(gone, "id", "left")
+    gone = own.where("id IS NOT NULL").join(found, "line").where(F.struct("id", "body") != F.col("keeper")).groupBy("id", "body").agg(F.collect_set("line").alias("gone"))
+    whole = documents.select(F.col(key).alias("id"), F.xxhash64(F.col(text)).alias("body"), F.struct(*[F.col(name) for name in documents.columns]).alias("row")).join(gone, ["id", "body"], "left")
     cleaned = F.array_join(F.filter(_lines(F.col("row")[text]), lambda line: ~F.array_contains("gone", _line_hash(line))), "\n")
     return whole.select(*[
         (F.when(F.col("gone").isNull(), F.col("row")[name]).otherwise(cleaned) if name == text else F.col("row")[name]).alias(name)

@@ -17,10 +17,10 @@ def searched(documents):
         seen.add(text)
         for line in {line.strip(" \t\r") for line in text.split("\n")} - {""}:
             sites.setdefault(line, set()).add(site)
-            first.setdefault(line, text)
+            first.setdefault(line, key)
     gone = {line for line, where in sites.items() if len(where) >= LEAST_SITES}
     return {
-        key: "\n".join(line for line in text.split("\n") if line.strip(" \t\r") not in gone or first[line.strip(" \t\r")] == text)
+        key: "\n".join(line for line in text.split("\n") if line.strip(" \t\r") not in gone or first[line.strip(" \t\r")] == key)
         for key, text, _, _ in documents
     }
 
@@ -36,6 +36,7 @@ def test_equals_exact_counts_around_the_threshold(spark):
                 key += 1
     copied = "a press release\nthat everybody prints"
     documents += [(1000 + at, copied, f"site{at}", "x") for at in range(30)]
+    documents += [(at - 30, "a copied page\nshared on 40 sites", f"site{at}", "x") for at in range(30)]  # only the first keeps the line
     random.shuffle(documents)
     rows = remove_boilerplate(spark.createDataFrame(documents, SCHEMA))
     assert rows.columns == ["doc_id", "text", "source", "note"]
