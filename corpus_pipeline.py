@@ -39,10 +39,15 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies; rows without an id stay."""
+    """The document with the smallest id of each class of near copies; rows without an id stay.
+
+    Of rows that repeat an id and its text, one stays.
+    """
     classes = near_duplicates.near_duplicate_classes(spark, docs.select("doc_id", "text"))
     copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    apart = free_name(docs, "apart")
+    kept = docs.join(copies, "doc_id", "left_anti").withColumn(apart, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return kept.dropDuplicates(["doc_id", "text", apart]).select(*docs.columns)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

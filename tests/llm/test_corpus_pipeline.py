@@ -32,6 +32,12 @@ def test_all_stages(spark, folder):
     assert rows[0]["n_tokens"] > rows[1]["n_tokens"] / 2
 
 
+def test_one_of_the_rows_that_repeat_an_id_and_text_stays(spark):
+    rows = [(1, "a text", "en", "web", 6)] * 3 + [(2, "something else", "en", "web", 14), (2, None, "en", "web", 0)] + [(None, "no id", "en", "web", 5)] * 2
+    found = corpus_pipeline.keep_one_of_near_copies(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, spark.createDataFrame(rows[2:], SCHEMA).collect()))
+
+
 def test_every_stage_takes_an_empty_table_and_keeps_the_columns(spark, folder):
     none = spark.read.parquet(f"{folder}/documents.parquet").where("false")
     for name, stage in corpus_pipeline.STAGES:
