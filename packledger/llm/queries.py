@@ -16,6 +16,7 @@ from packledger.llm import (
     page_text,
     quality,
     repeated_passages,
+    secret_scan,
     toxicity,
 )
 
@@ -107,3 +108,20 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), toxicity.score_toxicity(spark, F.col("text"), model, languages).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_secrets(spark: SparkSession, path: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the basic kinds, and the spans of all kinds."""
+    base = [rule.kind for rule in secret_scan.BASE_RULES]
+    found = read(spark, path, "documents").select("doc_id", F.inline(F.array(F.struct(secret_scan.find_secrets(spark, F.col("text")).alias("found")))))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def of(*kinds):
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select(
+        "doc_id", *counts, F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+    )
