@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from packledger.llm import (
     boilerplate_lines,
     byte_bpe,
+    collocations,
     decontamination,
     language_id,
     near_duplicates,
@@ -125,3 +126,8 @@ def document_secrets(spark: SparkSession, path: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(joined(of(*base)), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
     )
+
+
+def document_collocations(spark: SparkSession, path: str) -> DataFrame:
+    """The 2,000 closest phrases of two and three words in each language."""
+    return collocations.collocations(collocations.frequent_phrases(spark, read(spark, path, "documents")).checkpoint())
