@@ -3,7 +3,8 @@
 Every shard, a bounded run of texts of one language, is mined completely: all its phrases that reach
 the wanted support, lowered in proportion to the shard's size, are locally frequent. A phrase
 that is frequent in the corpus is so in at least one shard, thus the union of the locally frequent
-ones holds all candidates. A second pass counts the candidates in every text exactly.
+ones holds all candidates. Of these go the phrases whose local counts, with the most that the other
+shards can have kept back, stay below the support. A second pass counts the rest in every text exactly.
 
 The first pass names phrases by hash and the union is held as a Bloom filter, so a chance hit
 only costs a count: the second pass counts the words themselves.
@@ -27,10 +28,7 @@ from packledger.llm.words import bounded_batches, mix
 from packledger.session import shared_dir
 
 #: Words of one shard, at most; each of them has a number of 21 bits there.
-SHARD_WORDS, WORD_BITS = 1_500_000, 21
-#: Bytes of text in a shard, about. Where a language has more than ``support`` times as many, any
-#: occurrence at all is locally frequent, and the shards' counts add up to the whole count.
-SHARD_BYTES = 10_000_000
+SHARD_WORDS, WORD_BITS = 1_000_000, 21
 #: Phrase hashes that one task of the union holds, about, in bytes.
 BUCKET_BYTES = 32_000_000
 
@@ -138,32 +136,36 @@ def _candidates(texts: DataFrame, sizes: dict[str, int], support: int, longest:
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, longest):
-            whole = sizes[shard.language]
-            added_up = whole > support * SHARD_BYTES
-            least = 1 if added_up else max(1, -(-support * shard.bytes // whole))
+            least = max(1, -(-support * shard.bytes // sizes[shard.language]))
             kept = [(shard.hashes(rows[counts >= least]), counts[counts >= least]) for rows, counts in shard.phrases(longest)]
             hashes, counts = (np.concatenate(parts) for parts in zip(*kept))
             order = np.argsort(hashes)
             hashes, counts = hashes[order], counts[order].astype(np.uint32)
             edges = np.searchsorted(hashes >> shift, np.arange(buckets + 1).astype(np.uint64))
-            used = np.flatnonzero(np.diff(edges))
+            used = np.flatnonzero(np.diff(edges)) if least == 1 else np.arange(buckets)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(used, pa.int32()), pa.array(np.full(len(used), support if added_up else 1), pa.int64()),
+                [pa.repeat(pa.scalar(shard.language, pa.string()), len(used)), pa.array(used, pa.int32()), pa.array(np.full(len(used), least - 1), pa.int64()),
                  pa.array([hashes[edges[at] : edges[at + 1]].tobytes() for at in used], pa.binary()),
                  pa.array([counts[edges[at] : edges[at + 1]].tobytes() for at in used], pa.binary())],
-                ["bucket", "needed", "hashes", "counts"],
+                ["lang", "bucket", "kept_back", "hashes", "counts"],
             )
 
     def unite(mined: pa.Table) -> pa.Table:
+        """A shard holds a phrase that it does not report at most ``kept_back`` times."""
+        kept_back = mined["kept_back"].to_numpy()
         hashes = np.frombuffer(b"".join(mined["hashes"].to_pylist()), np.uint64)
-        counts = np.frombuffer(b"".join(mined["counts"].to_pylist()), np.uint32)
+        counts = np.frombuffer(b"".join(mined["counts"].to_pylist()), np.uint32).astype(np.int64)
+        if not len(hashes):
+            return pa.table({"anchor": pa.array([], pa.int64())})
+        counts -= np.repeat(kept_back, pc.binary_length(mined["hashes"]).to_numpy() // 8)
         order = np.argsort(hashes)
-        hashes, counts = hashes[order], counts[order].astype(np.int64)
+        hashes, counts = hashes[order], counts[order]
         first = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        frequent = np.add.reduceat(counts, first) >= mined["needed"][0].as_py()
+        frequent = np.add.reduceat(counts, first) + kept_back.sum() >= support
         return pa.table({"anchor": hashes[first][frequent].view(np.int64)})
 
-    return texts.mapInArrow(mine, "bucket int, needed bigint, hashes binary, counts binary").groupBy("bucket", "needed").applyInArrow(unite, "anchor bigint")
+    mined = texts.mapInArrow(mine, "lang string, bucket int, kept_back bigint, hashes binary, counts binary")
+    return mined.groupBy("lang", "bucket").applyInArrow(unite, "anchor bigint")
 
 
 def frequent_phrases(

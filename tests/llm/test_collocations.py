@@ -51,11 +51,10 @@ def documents():
     return [(random.choice(["en", "en", "de", None]), text) for text in texts] + [("en", "new york city " * 300), ("fr", None), (None, "")]
 
 
-@pytest.mark.parametrize("shard_bytes, shard_words", [(module.SHARD_BYTES, module.SHARD_WORDS), (100, 64), (1000, 500)])
+@pytest.mark.parametrize("shard_words", [module.SHARD_WORDS, 64, 1500])
 @pytest.mark.parametrize("longest", [3, 5])
-def test_ranking_equals_a_plain_count(spark, monkeypatch, documents, shard_bytes, shard_words, longest):
-    """With proportional local supports, and with so many shards that every phrase is locally frequent."""
-    monkeypatch.setattr(module, "SHARD_BYTES", shard_bytes)
+def test_ranking_equals_a_plain_count(spark, monkeypatch, documents, shard_words, longest):
+    """With few shards, and with so many that every phrase is locally frequent."""
     monkeypatch.setattr(module, "SHARD_WORDS", shard_words)
     frame = spark.createDataFrame(documents, "lang string, text string").repartition(5)
     phrases = frequent_phrases(spark, frame, 10, longest).checkpoint()
