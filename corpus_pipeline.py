@@ -43,11 +43,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     Of rows that repeat an id and its text, one stays.
     """
-    classes = near_duplicates.near_duplicate_classes(spark, docs.select("doc_id", "text"))
-    copies = classes.where("doc_id != class_id").select("doc_id").distinct()
-    apart = free_name(docs, "apart")
-    kept = docs.join(copies, "doc_id", "left_anti").withColumn(apart, F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
-    return kept.dropDuplicates(["doc_id", "text", apart]).select(*docs.columns)
+    return near_duplicates.without_near_copies(spark, docs)
 
 
 def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
