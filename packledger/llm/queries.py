@@ -103,8 +103,7 @@ def document_toxicity(spark: SparkSession, path: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     known = documents.where(~held_out)
     languages = language_id.fit_languages(known)
-    labelled = known.select("doc_id", "text").join(read(spark, path, "labels").select("doc_id", "toxic"), "doc_id")
-    model = toxicity.fit_toxicity(labelled, languages)
+    model = toxicity.fit_toxicity(known, read(spark, path, "labels").where(~held_out), languages)
     scored = documents.select(
         "doc_id", held_out.alias("held_out"), toxicity.score_toxicity(spark, F.col("text"), model, languages).alias("score")
     )
