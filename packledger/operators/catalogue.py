@@ -154,7 +154,7 @@ def search_catalogue(models: DataFrame, colours: DataFrame, q: str) -> DataFrame
     picked = found.select(F.col("id").alias("model_id"), "model_number", "updated_at")
     return global_position(
         picked, [F.col("updated_at").desc(), F.col("model_id").asc()], "rank"
-    ).select("model_id", "model_number", "updated_at", "rank")
+    ).select("model_id", "model_number", "updated_at", F.col("rank").cast("int").alias("rank"))
 
 
 def search_inventory(models: DataFrame, colours: DataFrame, packs: DataFrame, q: str) -> DataFrame:
