@@ -14,7 +14,7 @@ def live_revenue(spark: SparkSession, path: str, tz: str = DEFAULT_TZ) -> DataFr
     """Cash per local day kept current by streams of receipts, pays and refunds."""
     use_utc(spark)
     return run_live_revenue(
-        spark, table_path(path, "receipts"), table_path(path, "api_requests"), run_dir(spark, "live-revenue"), tz
+        spark, *[table_path(path, name) for name in ("receipts", "receipt_lines", "api_requests")], run_dir(spark, "live-revenue"), tz
     )
 
 

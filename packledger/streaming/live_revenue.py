@@ -1,11 +1,13 @@
 """Collected cash per local day, kept current as receipts arrive and are paid or refunded.
 
-Receipts and the pay and refund requests are read as file streams and unioned
-into one stream of sale events. Each micro-batch touches only the receipts it
-names: their old cash events are taken off their days and their new ones added,
-so a refund removes money from its original days however old they are. Request
-ids already applied are remembered in the state, so a request delivered twice
-counts once, and a pay or refund that arrives before its receipt waits for it.
+Receipts, their lines and the pay and refund requests are read as file streams and unioned into
+one stream of sale events. The state holds for each sale its receipt as it came, the times of its
+first pay and refund requests, and whether a line restores nothing to stock, which makes a refund
+fail. From these the receipt's cash follows whatever the order of arrival. A micro-batch takes the
+old cash of the sales it names off their days and adds the new, so a refund removes money from
+its original days however old they are, and a failed refund keeps it.
+
+Sales and the ids of requests already seen lie in buckets; a batch rewrites only those it touches.
 """
 
 from __future__ import annotations
@@ -18,11 +20,15 @@ from packledger import schemas
 from packledger.functions.requests import ROUTES, route
 from packledger.functions.timeutil import as_wallclock_utc, local_day
 from packledger.operators import changes
-from packledger.operators.revenue import DEFAULT_TZ, payment_events, revenue_by_day
+from packledger.operators.revenue import DEFAULT_TZ, payment_events, revenue_by_day, unrefunded
+from packledger.session import shared_dir
 from packledger.streaming import versions
+from packledger.streaming.buckets import BucketedTables
 
-STATE = ("receipts", "daily", "seen", "pending")
 RECEIPT_STRUCT = "struct<{}>".format(",".join(f"{f.name}:{f.dataType.simpleString()}" for f in schemas.RECEIPTS.fields))
+SALES = f"sale_id string, receipt {RECEIPT_STRUCT}, pay_at timestamp, refund_at timestamp, stuck boolean"
+SEEN = "request_id string"
+DAILY = "day date, amount decimal(18,2), events long"
 
 
 def _file_stream(spark: SparkSession, location: str, schema, files_per_trigger: int | None):
@@ -35,8 +41,8 @@ def _file_stream(spark: SparkSession, location: str, schema, files_per_trigger:
     return reader.parquet(location)
 
 
-def sale_events(spark: SparkSession, receipts_at: str, requests_at: str, files_per_trigger: int | None = None):
-    """One stream of receipt rows and pay and refund requests in a common shape."""
+def sale_events(spark: SparkSession, receipts_at: str, lines_at: str, requests_at: str, files_per_trigger: int | None = None):
+    """One stream of receipts, lines that cannot be restored, and pay and refund requests in a common shape."""
     receipts = _file_stream(spark, receipts_at, schemas.RECEIPTS, files_per_trigger).select(
         F.lit("receipt").alias("kind"), F.lit(None).cast("string").alias("request_id"),
         F.col("updated_at").alias("at"), F.col("id").alias("sale_id"),
@@ -56,76 +62,67 @@ def sale_events(spark: SparkSession, receipts_at: str, requests_at: str, files_p
         kind.alias("kind"), "request_id", F.col("requested_at").alias("at"), target.alias("sale_id"),
         F.lit(None).cast(RECEIPT_STRUCT).alias("receipt"),
     ).where(F.col("kind").isNotNull())
-    return receipts.unionByName(asks)
+    stuck = _file_stream(spark, lines_at, schemas.RECEIPT_LINES, files_per_trigger).where(~changes.restorable()).select(
+        F.lit("stuck").alias("kind"), F.lit(None).cast("string").alias("request_id"), F.col("updated_at").alias("at"), "sale_id",
+        F.lit(None).cast(RECEIPT_STRUCT).alias("receipt"),
+    )
+    return receipts.unionByName(asks).unionByName(stuck)
+
+
+def _as_they_stand(sales: DataFrame) -> DataFrame:
+    """Receipts after the requests: refunded ones bring in nothing, so the order of pay and refund is all one."""
+    refunded = F.when(~F.col("stuck"), F.col("refund_at"))
+    settled = F.col("pay_at").isNotNull() & (F.col("receipt.paid_amount") < F.col("receipt.total_amount"))
+    return sales.where(F.col("receipt").isNotNull()).select(
+        F.col("sale_id").alias("id"), "receipt.created_at", "receipt.deposit_amount",
+        F.when(settled, F.col("receipt.total_amount")).otherwise(F.col("receipt.paid_amount")).alias("paid_amount"),
+        F.when(settled, as_wallclock_utc(F.col("pay_at"))).otherwise(F.col("receipt.paid_at")).alias("paid_at"),
+        F.coalesce("receipt.deleted_at", refunded).alias("deleted_at"),
+    )
 
 
-def _day_events(receipts: DataFrame, tz: str, sign: int) -> DataFrame:
-    live = receipts.where(F.col("deleted_at").isNull()).select("id", "created_at", "paid_at", "deposit_amount", "paid_amount")
-    return payment_events(live).select(
+def _day_events(sales: DataFrame, tz: str, sign: int) -> DataFrame:
+    return payment_events(unrefunded(_as_they_stand(sales))).select(
         local_day(F.col("ts"), tz).alias("day"),
         (F.col("amount") * sign).cast("decimal(18,2)").alias("amount"),
         F.lit(sign).cast("long").alias("events"),
     )
 
 
-def _empty(spark: SparkSession) -> dict[str, DataFrame]:
-    return {
-        "receipts": spark.createDataFrame([], schemas.RECEIPTS),
-        "daily": spark.createDataFrame([], "day date, amount decimal(18,2), events long"),
-        "seen": spark.createDataFrame([], "request_id string"),
-        "pending": spark.createDataFrame([], "kind string, request_id string, at timestamp, sale_id string"),
-    }
-
+def _merged(old: DataFrame, news: DataFrame) -> DataFrame:
+    """Sales with what a batch tells about them; a later copy of a receipt replaces an earlier one."""
+    def of(kind: str):
+        return F.min(F.when(F.col("kind") == kind, F.col("at")))
 
-def apply_batch(batch: DataFrame, state: dict[str, DataFrame], tz: str) -> dict[str, DataFrame]:
-    """The state after one micro-batch of sale events."""
-    rows = batch.where(F.col("kind") == "receipt").select("receipt.*")
-    rows = rows.groupBy("id").agg(F.max_by(F.struct(*schemas.RECEIPTS.fieldNames()), "updated_at").alias("r")).select("r.*")
-    asked = batch.where(F.col("kind") != "receipt").select("kind", "request_id", "at", "sale_id")
-    asked = asked.groupBy("request_id").agg(F.min_by(F.struct("kind", "at", "sale_id"), "at").alias("q")).select(
-        F.col("q.kind").alias("kind"), "request_id", F.col("q.at").alias("at"), F.col("q.sale_id").alias("sale_id")
+    told = news.groupBy("sale_id").agg(
+        F.max_by("receipt", F.when(F.col("kind") == "receipt", F.col("at"))).alias("new_receipt"),
+        of("pay").alias("new_pay"), of("refund").alias("new_refund"), F.bool_or(F.col("kind") == "stuck").alias("new_stuck"),
     )
-    asked = asked.join(state["seen"], "request_id", "left_anti")
-    waiting = state["pending"].unionByName(asked)
-    touched = (
-        rows.select(F.col("id").alias("sale_id"))
-        .unionByName(waiting.select("sale_id"))
-        .distinct()
+    return old.join(told, "sale_id", "full").select(
+        "sale_id", F.coalesce("new_receipt", "receipt").alias("receipt"), F.least("pay_at", "new_pay").alias("pay_at"),
+        F.least("refund_at", "new_refund").alias("refund_at"), (F.coalesce("stuck", F.lit(False)) | F.coalesce("new_stuck", F.lit(False))).alias("stuck"),
     )
-    old = state["receipts"].join(touched.withColumnRenamed("sale_id", "id"), "id", "left_semi")
-    base = old.join(rows.select("id"), "id", "left_anti").unionByName(rows)
-    known = base.select(F.col("id").alias("sale_id"))
-    ready = waiting.join(known, "sale_id", "left_semi")
-    pending = waiting.join(known, "sale_id", "left_anti")
-    first_pay = ready.where(F.col("kind") == "pay").groupBy("sale_id").agg(F.min("at").alias("_pay_at"))
-    first_refund = ready.where(F.col("kind") == "refund").groupBy("sale_id").agg(F.min("at").alias("_refund_at"))
-    settled = (
-        base.join(first_pay.withColumnRenamed("sale_id", "id"), "id", "left")
-        .join(first_refund.withColumnRenamed("sale_id", "id"), "id", "left")
-    )
-    pay_now = F.col("_pay_at").isNotNull() & F.col("deleted_at").isNull() & (F.col("paid_amount") < F.col("total_amount"))
-    refund_now = F.col("_refund_at").isNotNull() & F.col("deleted_at").isNull()
-    new = settled.select(*[
-        F.when(pay_now, F.col("total_amount")).otherwise(F.col(c)).alias(c) if c == "paid_amount"
-        else F.when(pay_now, as_wallclock_utc(F.col("_pay_at"))).otherwise(F.col(c)).alias(c) if c == "paid_at"
-        else F.when(refund_now, F.col("_refund_at")).otherwise(F.col(c)).alias(c) if c == "deleted_at"
-        else F.col(c)
-        for c in schemas.RECEIPTS.fieldNames()
-    ])
+
+
+def apply_batch(batch: DataFrame, state: BucketedTables, daily: DataFrame, tz: str) -> DataFrame:
+    """Bring the buckets up to date with one micro-batch of sale events and return the new daily figures."""
+    asked = batch.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(F.min_by(F.struct(*batch.columns), "at").alias("q")).select("q.*")
+    seen = state.read("seen", SEEN, state.touched(asked, "request_id"))
+    fresh = asked.join(seen, "request_id", "left_anti")
+    news = batch.where(F.col("request_id").isNull()).unionByName(fresh).where(F.col("sale_id").isNotNull()).checkpoint()
+    old = state.read("sales", SALES, state.touched(news, "sale_id"))
+    new = _merged(old, news).checkpoint()
     delta = _day_events(new, tz, 1).unionByName(_day_events(old, tz, -1))
-    daily = (
-        state["daily"].unionByName(delta)
-        .groupBy("day")
-        .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"), F.sum("events").alias("events"))
-        .where(F.col("events") > 0)
+    state.write("sales", new, "sale_id")
+    state.write("seen", seen.unionByName(fresh.select("request_id")), "request_id")
+    return (
+        daily.unionByName(delta).groupBy("day")
+        .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"), F.sum("events").alias("events")).where(F.col("events") > 0)
     )
-    receipts = state["receipts"].join(touched.withColumnRenamed("sale_id", "id"), "id", "left_anti").unionByName(new)
-    seen = state["seen"].unionByName(asked.select("request_id"))
-    return {"receipts": receipts, "daily": daily, "seen": seen, "pending": pending}
 
 
 def run_live_revenue(
-    spark: SparkSession, receipts_at: str, requests_at: str, out: str, tz: str = DEFAULT_TZ,
+    spark: SparkSession, receipts_at: str, lines_at: str, requests_at: str, out: str, tz: str = DEFAULT_TZ,
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run the stream over everything available and return the current cash per local day.
@@ -133,17 +130,20 @@ def run_live_revenue(
     ``out`` holds the stream checkpoint and the state versions; running again with
     the same ``out`` resumes where the last run stopped.
     """
+    shared_dir(spark)
     root = os.path.join(out, "state")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         if versions.is_done(spark, root, batch_id):
             return
         previous = versions.latest_before(spark, root, batch_id)
-        state = _empty(spark) if previous is None else versions.read(spark, root, previous, STATE)
-        versions.publish(spark, root, batch_id, apply_batch(batch, state, tz))
+        before = {} if previous is None else versions.read(spark, root, previous, ["daily", "places"])
+        state = BucketedTables(spark, root, before.get("places"))
+        daily = apply_batch(batch.checkpoint(), state, before.get("daily", spark.createDataFrame([], DAILY)), tz)
+        versions.publish(spark, root, batch_id, {"daily": daily, "places": state.list()})
 
     query = (
-        sale_events(spark, receipts_at, requests_at, files_per_trigger)
+        sale_events(spark, receipts_at, lines_at, requests_at, files_per_trigger)
         .writeStream.foreachBatch(each)
         .option("checkpointLocation", os.path.join(out, "checkpoint"))
         .trigger(availableNow=True)
@@ -151,14 +151,15 @@ def run_live_revenue(
     )
     query.awaitTermination()
     newest = versions.latest(spark, root)
-    if newest is None:
-        return _empty(spark)["daily"].select("day", "amount")
-    return versions.read(spark, root, newest, ["daily"])["daily"].select("day", "amount")
+    daily = spark.createDataFrame([], DAILY) if newest is None else versions.read(spark, root, newest, ["daily"])["daily"]
+    return daily.select("day", "amount")
 
 
-def live_revenue_batch(receipts: DataFrame, requests: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+def live_revenue_batch(receipts: DataFrame, lines: DataFrame, requests: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """The same figures from the whole tables at once: pays settled, refunds marked, then revenue."""
     _, settled = changes.settle_payments(route(requests, "pay"), receipts)
+    stuck = lines.where(~changes.restorable()).select(F.col("sale_id").alias("id"))
     refunds = route(requests, "refund").groupBy(F.col("target_id").alias("id")).agg(F.min("requested_at").alias("_at"))
-    refunded = settled.join(refunds, "id", "left").withColumn("deleted_at", F.coalesce("deleted_at", "_at")).drop("_at")
+    done = refunds.join(stuck, "id", "left_anti")
+    refunded = settled.join(done, "id", "left").withColumn("deleted_at", F.coalesce("deleted_at", "_at")).drop("_at")
     return revenue_by_day(refunded, tz)
