@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packledger.llm.sharing import Shared
 from packledger.llm.words import bounded_batches, mix
 
 UNDETERMINED = "und"
@@ -137,7 +138,7 @@ def identify_language(spark: SparkSession, text: Column, languages: LanguageFilt
     language that sorts first. The filter has a fixed size, so it is broadcast.
     """
     bounded_batches(spark)
-    shared = spark.sparkContext.broadcast(languages)
+    shared = Shared(spark, languages)
 
     @F.arrow_udf("language string, score double")
     def identify(batch: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from packledger.llm.sharing import Shared
 from packledger.llm.words import Windows, WordHashes, bounded_batches, covered, split_words
 from packledger.session import shared_dir
 
@@ -174,7 +175,7 @@ def judge_quality(
     text has no words. Without any language shape only the base rules apply.
     """
     bounded_batches(spark)
-    shared = spark.sparkContext.broadcast(shapes)
+    shared = Shared(spark, shapes)
 
     @F.arrow_udf(RESULT)
     def judge(batch: pa.Array) -> pa.Array:

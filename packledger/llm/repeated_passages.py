@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packledger.llm.sharing import Shared
 from packledger.llm.words import Windows, WordHashes, bounded_batches, covered, split_words
 from packledger.session import shared_dir
 
@@ -124,7 +125,7 @@ def remove_repeated_passages(spark: SparkSession, documents: DataFrame, key: str
         _anchor_rows(named).groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
         .where("first < last").select("anchor").checkpoint()
     )
-    held = spark.sparkContext.broadcast(AnchorFilter(shared))
+    held = Shared(spark, AnchorFilter(shared))
     own = (
         _window_rows(named, held).groupBy("window").agg(F.min("id").alias("id"))
         .groupBy("id").agg(F.collect_list("window").alias("own"))
