@@ -18,7 +18,7 @@ from packledger.sources import backup
 def rows(spark, schema, *given):
     names = schema.fieldNames()
     money = {field.name for field in schema.fields if "decimal" in field.dataType.simpleString()}
-    values = [[Decimal(one[n]) if n in money and n in one else one.get(n) for n in names] for one in given]
+    values = [[Decimal(one[n]) if n in money and one.get(n) is not None else one.get(n) for n in names] for one in given]
     return spark.createDataFrame([tuple(one) for one in values], schema)
 
 
@@ -55,6 +55,65 @@ def test_sales_reconciliation(ledger):
     assert found == (3, 4, money[0], money[1], money[2], 1, money[3], money[4])
 
 
+PACK_LINE = {
+    "pack_id": "p", "model_id_at_sale": "m", "model_number_at_sale": "M", "model_price_at_sale": "5", "colour_id_at_sale": "c", "colour_name_at_sale": "C",
+    "sizes_per_pack_at_sale": 2, "pack_price_at_sale": "10", "number_of_packs": 1, "line_subtotal": "10", "discount_allocation": "0", "final_line_total": "10",
+}
+LEGACY_LINE = {
+    "item_variant_id": "v", "quantity": 1, "unit_price_at_sale": "4", "legacy_model_id_at_sale": "m", "legacy_model_number_at_sale": "M",
+    "legacy_model_price_at_sale": "4", "legacy_colour_name_at_sale": "C", "legacy_size_at_sale": "S", "line_subtotal": "4", "discount_allocation": "0", "final_line_total": "4",
+}
+
+
+@pytest.fixture(scope="module")
+def faulty(spark):
+    """A sound catalogue and ledger with a known number of each fault."""
+    models = rows(spark, schemas.CATALOGUE_MODELS, {"id": "m", "model_number": "M", "price": "5", "is_active": True})
+    colours = rows(spark, schemas.MODEL_COLOURS, *[{"id": c, "model_id": m, "name": c, "is_active": True} for c, m in (("c", "m"), ("d", "lost"), ("e", None))])
+    packs = rows(spark, schemas.PACKS, *[
+        {"id": p, "model_colour_id": c, "sizes_per_pack": n, "stock_quantity": 1, "is_active": True} for p, c, n in (("p", "c", 2), ("q", "lost", 3), ("r", "d", 4))
+    ])
+    day = dt.datetime(2026, 1, 1)
+    receipts = rows(spark, schemas.RECEIPTS, *[
+        {"id": key, "total_amount": amount, "deposit_amount": "0", "paid_amount": amount, "discount_percentage": "0", "deleted_at": gone}
+        for key, amount, gone in (("exact", "14", None), ("off", "11", None), ("unknown", "9", None), ("bare", "1", None), ("bare too", "1", None), ("refunded", "1", day))
+    ])
+    lines = [
+        {"sale_id": "exact", **PACK_LINE}, {"sale_id": "exact", **LEGACY_LINE},
+        {"sale_id": "off", **PACK_LINE}, {"sale_id": "off", **PACK_LINE, "final_line_total": None},
+        {"sale_id": "unknown", **LEGACY_LINE, "final_line_total": None, "quantity": 0},
+        {"sale_id": "lost", **LEGACY_LINE, "item_variant_id": "lost", "unit_price_at_sale": "-1"},
+        {"sale_id": "lost", **PACK_LINE, "pack_id": None}, {"sale_id": "lost", **LEGACY_LINE, "legacy_size_at_sale": None, "unit_price_at_sale": "0"},
+    ]
+    lines = rows(spark, schemas.RECEIPT_LINES, *[{"id": str(at), **line} for at, line in enumerate(lines)])
+    return models, colours, packs, receipts, lines
+
+
+PROBLEMS = {
+    "colour_without_model": 2, "pack_without_colour": 1, "new_sale_line_without_pack": 1, "incomplete_new_snapshot": 1,
+    "incomplete_legacy_snapshot": 2, "mismatched_receipt_total": 1, "active_header_only_receipt": 2,
+}
+
+
+def test_each_integrity_problem_is_counted(faulty):
+    assert {row["problem"]: row["records"] for row in audits.integrity_problems(*faulty).collect()} == PROBLEMS
+
+
+def test_legacy_relationships(spark, faulty):
+    variants = rows(spark, schemas.LEGACY_VARIANTS, {"id": "v"}, {"id": "unsold"})
+    # Four pack lines have no variant and no piece price; one legacy line names a lost variant.
+    assert tuple(audits.legacy_relationship_audit(faulty[3], faulty[4], variants).first()) == (3, 5, 6, 1, 2)
+
+
+def test_quality_report_puts_all_counts_together(spark, faulty):
+    violations = spark.createDataFrame([("packs", "1", "stock"), ("packs", "2", "stock"), ("receipts", "1", "payment")], "table_name string, id string, rule string")
+    duplicates = spark.createDataFrame([("packs", "a"), ("packs", "b")], "table_name string, key string")
+    found = audits.quality_report(violations, duplicates, audits.integrity_problems(*faulty)).collect()
+    wanted = {("constraint", "packs.stock"): 2, ("constraint", "receipts.payment"): 1, ("unique", "packs"): 2}
+    assert {(row["check_kind"], row["name"]): row["n"] for row in found} == wanted | {("integrity", name): n for name, n in PROBLEMS.items()}
+    assert len(found) == 10
+
+
 def test_positions_equal_a_sort_of_many_rows(spark):
     frame = spark.range(400_000).select("id", F.xxhash64("id").alias("chance"), F.sha2(F.col("id").cast("string"), 256).alias("more"))
     placed = global_position(frame, [F.col("chance"), F.col("id")])
