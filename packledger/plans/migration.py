@@ -19,7 +19,7 @@ from packledger.operators import audits, migration
 from packledger.session import run_dir
 from packledger.sources import backup
 from packledger.sources.mapping_csv import read_pack_mapping as parse_mapping
-from packledger.sources.tables import Tables, open_tables
+from packledger.sources.tables import Tables, open_tables, table_path
 
 AS_OF = "2026-12-01T00:00:00Z"  # the ledger snapshot the request log follows
 
@@ -173,6 +173,24 @@ def migrate_to_packs(spark: SparkSession, path: str) -> DataFrame:
     return migrate_with(t, parse_mapping(t.pack_mapping_lines), t.catalogue_models, out)
 
 
+def cutover_shop(spark: SparkSession, path: str) -> Tables:
+    """The tables of a piece-based shop just before its conversion: no packs yet, and an approved mapping."""
+    def stored(name: str, schema) -> DataFrame:
+        return spark.read.schema(schema).parquet(table_path(path, f"cutover_{name}"))
+
+    empty = {name: spark.createDataFrame([], schemas.ALL_TABLES[name]) for name in ("catalogue_models", "model_colours", "packs")}
+    return open_tables(spark, path).replace(
+        legacy_items=stored("items", schemas.LEGACY_ITEMS), legacy_variants=stored("variants", schemas.LEGACY_VARIANTS),
+        receipt_lines=stored("lines", schemas.RECEIPT_LINES), pack_mapping_lines=stored("mapping_lines", schemas.ALL_TABLES["pack_mapping_lines"]), **empty,
+    )
+
+
+def convert_cutover_shop(spark: SparkSession, path: str) -> DataFrame:
+    """Convert the shop that is about to change to packs and report its figures."""
+    t = cutover_shop(spark, path)
+    return migrate_with(t, parse_mapping(t.pack_mapping_lines), t.catalogue_models, run_dir(spark, "convert-cutover-shop"))
+
+
 def backup_diff(spark: SparkSession, path: str, as_of=AS_OF) -> DataFrame:
     """Rollback check: compare the stored tables with their backup by id."""
     t = open_tables(spark, path)
