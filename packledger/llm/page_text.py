@@ -30,9 +30,23 @@ _INLINE = {
 }
 _FRAME_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
-    r"|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|share|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?:$|[\s_-])",
+    r"|modal|nav|navbar|navigation|newsletter|notice|popup|promo|promoted|related|sharing|sidebar|social|sponsor|sponsored|subscribe|widget)(?:$|[\s_-])"
+    # "Share" has other senses, as in "share-price" or "market-share".
+    r"|(?:^|\s)(?:(?:article|entry|page|post)[_-])?share(?:$|\s|[_-](?:bar|box|buttons?|icons?|links?|list|this|tools?)(?:$|[\s_-]))",
     re.IGNORECASE,
 )
+#: Names of an ``article`` that holds one reader's comment. Other names, as "comments-open", say something about the page.
+_COMMENT_NAME = re.compile(r"(?:^|\s)(?:div-)?comments?(?:$|\s|[_-](?:body|item|\d+)(?:$|\s))", re.IGNORECASE)
+#: Opening one of these ends an open paragraph.
+_ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form",
+    "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul",
+}
+#: What else an opening tag ends when its end tag was left out.
+_ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr", "td", "th"},
+    **dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "caption"}),
+}
 _MAIN, _OTHER, _DROPPED = 2, 1, 0
 #: Fewer articles than this do not show that a site repeats a line in all of them.
 LEAST_ARTICLES = 3
@@ -59,17 +73,34 @@ class _Blocks(HTMLParser):
                 self.blocks.append((text, self._state()[0]))
             self.parts = []
 
+    def _end_implied(self, names: set[str], within: set[str]) -> None:
+        """Close the outermost open element of ``names`` that only inline elements and those of ``within`` part from here."""
+        found = None
+        for depth in range(len(self.open) - 1, -1, -1):
+            tag = self.open[depth][0]
+            if tag in names:
+                found = depth
+            elif tag not in within and tag not in _INLINE:
+                break
+        if found is not None:
+            del self.open[found:]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
             self.parts.append(" ")
             return
         if tag not in _INLINE:
             self.end_block()
+        if tag in _ENDS_PARAGRAPH:
+            self._end_implied({"p"}, set())
+        if tag in _ENDS:
+            self._end_implied(_ENDS[tag], {"p", "div", "address"})
         if tag in _VOID:
             return
         kind, silent = self._state()
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        if kind == _DROPPED or tag in _FRAME or (tag not in ("html", "body", "article", "main") and _FRAME_NAME.search(names)):
+        named = _COMMENT_NAME if tag == "article" else _FRAME_NAME
+        if kind == _DROPPED or tag in _FRAME or (tag not in ("html", "body", "main") and named.search(names)):
             kind = _DROPPED
         elif tag in ("article", "main"):
             kind = _MAIN

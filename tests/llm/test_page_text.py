@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from packledger.llm.page_text import extract_text, shared_lines
+from packledger.llm.page_text import extract_text, shared_lines, text_lines
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -33,6 +33,26 @@ def test_markup_names_the_article(spark):
     assert row["text"] == "Café & bar\nOne bold line.\nfirst\nsecond"
 
 
+def test_end_tags_that_html_lets_out():
+    """A dropped element ends where a browser ends it, not with its parent."""
+    cases = {
+        '<main><p class="notice">Cookies<p>Article one<p>Article two</main>': ["Article one", "Article two"],
+        '<main><p class="notice"><b>Cookies<div>Article</div></main>': ["Article"],
+        '<main><ul><li>one<li class="ad">Buy<ul><li>now</ul><li>two</ul></main>': ["one", "two"],
+        '<main><dl><dt class="promo">Buy<dd>A meaning</dl></main>': ["A meaning"],
+        '<main><table><tr><td>a<td class="ad">Buy<table><tr><td>now</table><td>b<tr class="ad"><td>Buy<tbody><tr><td>c</table></main>': ["a", "b", "c"],
+        '<main><div class="ad"><p>Buy<p>now</div>Article</main>': ["Article"],
+    }
+    assert {html: text_lines(html)[0] for html in cases} == cases
+
+
+def test_names_of_articles_and_shares():
+    page = """<article class="post no-comments comments-open"><p class="share-price">Up 3 %</p><p class="market-share">Half</p><p class="share">Tell</p>
+      <div class="post-share">friends</div><div class="share-buttons">now</div><article class="comment">Nice</article>
+      <article id="div-comment-7">post</article></article><article class="comment-body">First</article>"""
+    assert text_lines(page) == (["Up 3 %", "Half"], True)
+
+
 def test_lines_shared_with_neighbours_go_from_plain_markup(spark):
     """These pages, made up for the test, name nothing: only the comparison shows the frame."""
     page = lambda at: f"<div>Our shop</div><div>Since 1990</div><div>Story {at} begins</div><div>and story {at} ends.</div><div>Call us</div>"
