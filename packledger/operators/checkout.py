@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packledger.functions.money import dec, percent_of
@@ -124,31 +124,27 @@ def order_amounts(priced: DataFrame, fields: DataFrame) -> DataFrame:
     )
 
 
-def _running_totals(lines: DataFrame) -> DataFrame:
-    """Per line, the ``lo`` and ``hi`` demand of earlier orders on the same pack.
+def _demand_bounds(lines: DataFrame, shelf: DataFrame) -> DataFrame:
+    """Per line, the ``lo`` and ``hi`` demand of earlier orders on the same pack, and the pack's ``stock``.
 
-    Sums run inside (pack, block of positions) windows and are offset by the
-    totals of earlier blocks of the pack, so no window holds more than one block.
+    Sums run inside (pack, block of positions) windows. The totals of earlier blocks and the
+    stock reach the lines by pack and block as well, so a pack that most orders name is spread
+    over as many tasks as it has blocks. Packs that are not on the shelf have no stock.
     """
-    blocked = lines.withColumn("_block", F.floor(F.col("order_pos") / BLOCK))
-    inner = Window.partitionBy("pack_id", "_block").orderBy("order_pos").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    local = blocked.withColumn("_lo_in", F.coalesce(F.sum("w_lo").over(inner), F.lit(0))).withColumn(
-        "_hi_in", F.coalesce(F.sum("w_hi").over(inner), F.lit(0))
-    )
-    blocks = blocked.groupBy("pack_id", "_block").agg(F.sum("w_lo").alias("_blo"), F.sum("w_hi").alias("_bhi"))
-    earlier = Window.partitionBy("pack_id").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select(
-        "pack_id",
-        "_block",
-        F.coalesce(F.sum("_blo").over(earlier), F.lit(0)).alias("_lo_off"),
-        F.coalesce(F.sum("_bhi").over(earlier), F.lit(0)).alias("_hi_off"),
+    inner = Window.partitionBy("pack_id", "block").orderBy("order_pos").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("pack_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(column: str, window) -> Column:
+        return F.coalesce(F.sum(column).over(window), F.lit(0))
+
+    blocks = (
+        lines.groupBy("pack_id", "block").agg(F.sum("w_lo").alias("_lo"), F.sum("w_hi").alias("_hi"))
+        .select("pack_id", "block", before("_lo", earlier).alias("_lo_before"), before("_hi", earlier).alias("_hi_before"))
+        .join(shelf, "pack_id", "left")
     )
-    return local.join(offsets, ["pack_id", "_block"]).select(
-        *lines.columns,
-        (F.col("_lo_in") + F.col("_lo_off")).alias("lo"),
-        (F.col("_hi_in") + F.col("_hi_off")).alias("hi"),
+    return lines.withColumn("_lo", before("w_lo", inner)).withColumn("_hi", before("w_hi", inner)).join(blocks, ["pack_id", "block"]).select(
+        *lines.columns, (F.col("_lo") + F.col("_lo_before")).alias("lo"), (F.col("_hi") + F.col("_hi_before")).alias("hi"),
+        F.coalesce("stock", F.lit(0)).alias("stock"),
     )
 
 
@@ -160,20 +156,19 @@ def reserve_stock(orders: DataFrame, lines: DataFrame, packs: DataFrame, checkpo
     ``DataFrame.checkpoint``). Returns (decisions per order, remaining stock per pack).
 
     After each round the work shrinks: rejected lines weigh nothing and are set
-    aside, and accepted lines before the first undecided order are folded into
-    the stock of their pack, since no later decision can change them.
+    aside, and accepted lines before the first undecided order are taken off
+    the shelf, since no later decision can change them.
     """
     positioned = global_position(
         orders.select("request_id", "requested_at"),
         [F.col("requested_at").asc(), F.col("request_id").asc()],
         "order_pos",
     )
-    stock = packs.groupBy(F.col("id").alias("pack_id")).agg(F.first("stock_quantity").alias("stock"))
+    shelf = packs.select(F.col("id").alias("pack_id"), F.col("stock_quantity").cast("long").alias("stock"))
     work = checkpoint(
         lines.select("request_id", "pack_id", F.col("number_of_packs").cast("long").alias("q"))
         .join(positioned.select("request_id", "order_pos"), "request_id")
-        .join(stock, "pack_id", "left")
-        .withColumn("stock", F.coalesce("stock", F.lit(0)).cast("long"))
+        .withColumn("block", F.floor(F.col("order_pos") / BLOCK))
         .withColumn("state", F.lit("undecided"))
     )
     settled = []
@@ -186,21 +181,18 @@ def reserve_stock(orders: DataFrame, lines: DataFrame, packs: DataFrame, checkpo
             raise RoundLimitReached(f"stock reservation still undecided after {max_rounds} rounds")
         rounds += 1
         done = (F.col("order_pos") < frontier) | (F.col("state") == "rejected")
-        folded = work.where((F.col("order_pos") < frontier) & (F.col("state") == "accepted")).groupBy(
-            "pack_id"
-        ).agg(F.sum("q").alias("_used"))
+        if rounds > 1:
+            gone = work.where((F.col("order_pos") < frontier) & (F.col("state") == "accepted")).groupBy("pack_id").agg(F.sum("q").alias("_gone"))
+            shelf = checkpoint(
+                shelf.join(gone, "pack_id", "left").select("pack_id", (F.col("stock") - F.coalesce("_gone", F.lit(0))).alias("stock"))
+            )
         # ``work`` is already materialised, so the settled rows need no copy of their own.
         settled.append(work.where(done).select("request_id", "pack_id", "q", "state"))
-        live = (
-            work.where(~done)
-            .join(folded, "pack_id", "left")
-            .withColumn("stock", F.col("stock") - F.coalesce(F.col("_used"), F.lit(0)))
-            .drop("_used")
-        )
+        live = work.where(~done)
         weighted = live.withColumn(
             "w_lo", F.when(F.col("state") == "accepted", F.col("q")).otherwise(F.lit(0))
         ).withColumn("w_hi", F.col("q"))
-        bounded = _running_totals(weighted)
+        bounded = _demand_bounds(weighted, shelf)
         verdict = (
             bounded.where(F.col("state") == "undecided")
             .groupBy("request_id")

@@ -185,3 +185,24 @@ def test_hot_pack_reservation_equals_sequential_loop(spark, monkeypatch):
     assert {d.request_id: d.accepted for d in decisions.collect()} == want
     assert {p.id: p.stock_quantity for p in remaining.collect()} == left
     assert min(left.values()) >= 0
+
+
+def test_lines_of_a_hot_pack_are_spread_over_tasks(spark, monkeypatch):
+    """Without broadcasts, half of all lines name one pack and still no task holds more than a few of its blocks."""
+    monkeypatch.setattr(checkout, "BLOCK", 100)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        lines = spark.range(4000).selectExpr(
+            "if(id % 2 = 0, 'hot', concat('p', id)) AS pack_id", "id AS order_pos", "id div 100 AS block", "0L AS w_lo", "1L AS w_hi"
+        )
+        found = checkout._demand_bounds(lines, spark.createDataFrame([("hot", 7)], "pack_id string, stock long"))
+        hot = found.where("pack_id = 'hot'").withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert all((row.lo, row.hi, row.stock) == (0, row.order_pos // 2, 7) for row in hot) and len(hot) == 2000
+    sizes = [sum(row.task == task for row in hot) for task in {row.task for row in hot}]
+    assert len(sizes) >= 8 and max(sizes) <= 600
