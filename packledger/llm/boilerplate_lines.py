@@ -26,6 +26,20 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def line_places(documents: DataFrame, key: str, text: str, site: str) -> DataFrame:
+    """``id``, ``site``, ``body`` (text hash) and ``line`` (its hash) of every filled line of each text's first document.
+
+    Texts become line hashes where they are read, so only hashes are moved.
+    """
+    filled = F.filter(_lines(F.col(text)), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
+    rows = documents.where(F.col(key).isNotNull() & F.col(site).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(key).alias("id"), F.col(site).alias("site"), F.xxhash64(F.col(text)).alias("body"), F.array_distinct(F.transform(filled, _line_hash)).alias("lines")
+    )
+    firsts = rows.groupBy("body").agg(F.min("id").alias("id"))
+    # A semi join would be moved below the hashing, onto the texts.
+    return rows.join(firsts, ["id", "body"]).select("id", "site", "body", F.explode("lines").alias("line"))
+
+
 def boilerplate_lines(documents: DataFrame, key: str, text: str, site: str, least_sites: int = LEAST_SITES) -> DataFrame:
     """``line`` (its hash) and ``keeper`` (``id`` and text hash ``body`` of the first document with it) of lines on many sites.
 
@@ -33,14 +47,7 @@ def boilerplate_lines(documents: DataFrame, key: str, text: str, site: str, leas
     not turn into boilerplate. Blank lines and rows without key, text or site count for nothing.
     """
     shared_dir(documents.sparkSession)
-    rows = documents.select(
-        F.col(key).alias("id"), F.col(site).alias("site"), F.xxhash64(F.col(text)).alias("body"), F.col(text).alias("text")
-    ).where("id IS NOT NULL AND site IS NOT NULL AND text IS NOT NULL")
-    firsts = rows.groupBy("body").agg(F.min("id").alias("id"))
-    filled = F.filter(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r")) != "")
-    places = rows.select("id", "site", "body", F.explode(F.array_distinct(F.transform(filled, _line_hash))).alias("line")).join(
-        firsts, ["id", "body"], "left_semi"
-    )
+    places = line_places(documents, key, text, site)
     low, high = int(least_sites * (1 - MARGIN)), least_sites * (1 + MARGIN)
     spread = (
         places.groupBy("line")

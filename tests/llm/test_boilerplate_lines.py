@@ -1,8 +1,9 @@
 """Boilerplate lines equal an exact count of the sites that carry each line."""
 
 import random
+import re
 
-from packledger.llm.boilerplate_lines import LEAST_SITES, remove_boilerplate
+from packledger.llm.boilerplate_lines import LEAST_SITES, line_places, remove_boilerplate
 
 from odd_rows import no_documents, odd_documents
 
@@ -48,3 +49,12 @@ def test_odd_rows_and_empty_table(spark):
     odd = odd_documents(spark)
     assert order(remove_boilerplate(odd)) == order(odd)
     assert remove_boilerplate(no_documents(spark)).collect() == []
+
+
+def test_only_hashes_are_moved_to_count_lines(spark, capsys):
+    rows = [(at, f"line {at}\nshared", f"site{at}", "x") for at in range(20)]
+    places = line_places(spark.createDataFrame(rows, SCHEMA), "doc_id", "text", "source")
+    places.explain("formatted")
+    moved = re.findall(r"\) Exchange\s*\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert moved and not any("text#" in columns for columns in moved)
+    assert places.count() == 40
