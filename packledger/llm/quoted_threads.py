@@ -24,8 +24,12 @@ def _normal(text: Column) -> Column:
     return F.btrim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
+def _key(kind: int, *parts: str | Column) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("hash"))
+
+
 def parse_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
-    """``id``, ``own`` text and normalised texts of levels 0 to 2, with level 1 by line."""
+    """``id``, ``own`` text, and keys of the ``passages`` that a message offers and of the ``quotations`` in it."""
     lines = F.transform(
         F.split(F.coalesce(F.col(text), F.lit("")), r"\r?\n"),
         lambda line: F.struct(_level(line).alias("level"), F.regexp_replace(line, _MARKS + " ?", "").alias("text")),
@@ -34,15 +38,18 @@ def parse_quotes(messages: DataFrame, key: str, text: str) -> DataFrame:
     def at(level: int) -> Column:
         return F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: line["text"])
 
-    return messages.select(F.col(key).alias("id"), lines.alias("lines")).where("id IS NOT NULL").select(
+    parts = messages.select(F.col(key).alias("id"), lines.alias("lines")).where("id IS NOT NULL").select(
         "id", F.btrim(F.array_join(at(0), "\n"), F.lit(" \t\n")).alias("own"),
         *[_normal(F.array_join(at(level), " ")).alias(f"level_{level}") for level in range(3)],
         F.transform(at(0), _normal).alias("own_lines"), F.transform(at(1), _normal).alias("quoted_lines"),
     )
-
-
-def _key(kind: int, *parts: str | Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(*parts).alias("hash"))
+    by_line = F.transform(F.array_distinct(F.filter("own_lines", lambda line: line != "")), lambda line: _key(2, line))
+    longest = F.array_max(F.transform("quoted_lines", lambda line: F.struct(F.length(line).alias("size"), line.alias("line"))))["line"]
+    return parts.select(
+        "id", "own",
+        F.when(F.col("level_0") != "", F.concat(F.array(_key(0, "level_0", "level_1"), _key(1, "level_0")), by_line)).alias("passages"),
+        F.when(F.col("level_1") != "", F.array(_key(0, "level_1", "level_2"), _key(1, "level_1"), _key(2, longest))).alias("quotations"),
+    )
 
 
 def find_parents(parsed: DataFrame) -> DataFrame:
@@ -52,16 +59,8 @@ def find_parents(parsed: DataFrame) -> DataFrame:
     several messages hold a passage, the first stands for all: a sentence that everybody quotes
     costs one link for each reply.
     """
-    named = F.array(_key(0, "level_0", "level_1"), _key(1, "level_0"))
-    by_line = F.transform(F.array_distinct(F.filter("own_lines", lambda line: line != "")), lambda line: _key(2, line))
-    sources = (
-        parsed.where("level_0 != ''").select("id", F.explode(F.concat(named, by_line)).alias("key"))
-        .groupBy("key").agg(F.min("id").alias("source"))
-    )
-    longest = F.array_max(F.transform("quoted_lines", lambda line: F.struct(F.length(line).alias("size"), line.alias("line"))))["line"]
-    quotes = parsed.where("level_1 != ''").select(
-        "id", F.explode(F.array(_key(0, "level_1", "level_2"), _key(1, "level_1"), _key(2, longest))).alias("key")
-    )
+    sources = parsed.select("id", F.explode("passages").alias("key")).groupBy("key").agg(F.min("id").alias("source"))
+    quotes = parsed.select("id", F.explode("quotations").alias("key"))
     return (
         quotes.join(sources, "key").where("source < id")
         .groupBy("id").agg(F.min(F.struct("key.kind", "source")).alias("best")).select("id", F.col("best.source").alias("parent"))
@@ -76,20 +75,17 @@ def rebuild_conversations(messages: DataFrame, key: str = "message_id", text: st
     rows with a null key are left out; rows that repeat a key stay one message.
     """
     shared_dir(messages.sparkSession)
-    parsed = parse_quotes(messages, key, text).dropDuplicates(["id"])
+    parsed = parse_quotes(messages, key, text).dropDuplicates(["id"]).checkpoint()
     parents = find_parents(parsed)
-    climbing = parsed.select("id", "own").join(parents, "id", "left").select(
-        "id", "own", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("turn")
+    climbing = parsed.select("id").join(parents, "id", "left").select(
+        "id", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("int").alias("turn"), F.col("parent").isNotNull().alias("open")
     ).checkpoint()
-    while True:  # every step doubles the distance climbed
-        above = climbing.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("turn").alias("more")).where("more > 0")
-        climbed = climbing.join(above, "top", "left").select(
-            "id", "own", "parent", F.coalesce("next", "top").alias("top"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
-            F.col("next").isNotNull().alias("moved"),
-        ).checkpoint()
-        if climbed.where("moved").isEmpty():
-            break
-        climbing = climbed.drop("moved")
-    return climbed.select(
+    while not climbing.where("open").isEmpty():  # every step doubles the distance climbed; who has arrived rests
+        above = climbing.select(F.col("id").alias("top"), F.col("top").alias("next"), F.col("turn").alias("more"), F.col("open").alias("on"))
+        climbed = climbing.where("open").join(above, "top").select(
+            "id", "parent", F.col("next").alias("top"), (F.col("turn") + F.col("more")).alias("turn"), F.col("on").alias("open")
+        )
+        climbing = climbing.where("NOT open").unionByName(climbed).checkpoint()
+    return climbing.join(parsed.select("id", "own"), "id").select(
         F.col("id").alias(key), F.col("top").alias("conversation_id"), "turn", F.col("parent").alias("parent_id"), F.col("own").alias("text")
     )

@@ -1,6 +1,10 @@
 """Conversations are rebuilt from quotations. All messages here are made up for the test."""
 
+import os
+import random
+
 from packledger.llm.quoted_threads import rebuild_conversations
+from packledger.session import shared_dir
 
 SCHEMA = "message_id bigint, text string, id string, level string"
 
@@ -43,3 +47,16 @@ def test_odd_rows_and_empty_table(spark):
     found = rebuilt(spark, [(1, None), (2, ""), (3, ">"), (4, "a"), (4, "a"), (None, "b"), (5, "> x\n" * 20_000)])
     assert found == {1: (1, 0, None, ""), 2: (2, 0, None, ""), 3: (3, 0, None, ""), 4: (4, 0, None, "a"), 5: (5, 0, None, "")}
     assert rebuilt(spark, []) == {}
+
+
+def test_texts_are_stored_once_however_long_the_thread(spark):
+    def stored():
+        folder = shared_dir(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    random.seed(3)
+    bodies = [f"turn {at}\n" + random.randbytes(10_000).hex() for at in range(64)]
+    before = stored()
+    found = rebuilt(spark, [(0, bodies[0])] + [(at, f"> turn {at - 1}\n{bodies[at]}") for at in range(1, 64)])
+    assert {key: row[1:] for key, row in found.items()} == {at: (at, at - 1 if at else None, bodies[at]) for at in range(64)}
+    assert stored() - before < 2 * sum(map(len, bodies))
