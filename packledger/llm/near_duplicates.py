@@ -8,9 +8,10 @@ rank that fills all coordinates are thrown, so most shingles of a long text cost
 
 Documents that agree in a whole band of coordinates meet in a bucket. There each is held against
 the most central one, which shares most buckets with others: the original of a group of edited
-copies is closer to all of them than they are to each other. What that leaves apart meets further
-members. Two bits of every coordinate tell most pairs that are no near copies, and the texts of
-the others are compared exactly. Classes are the connected components.
+copies is closer to all of them than they are to each other. Texts that this leaves apart meet all
+others of small buckets; those of large ones are searched exactly, as near copies share one of their
+rarest shingles. Two bits of every coordinate tell most pairs that are no near copies, and the texts
+of the others are compared exactly. Classes are the connected components.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packledger.llm.sharing import Shared
 from packledger.llm.words import Windows, WordHashes, bounded_batches, free_name, mix, split_words
 from packledger.session import shared_dir
 
@@ -35,8 +37,8 @@ BANDS, ROWS = 32, 7
 LEAST_AGREEMENT = 0.68
 #: In a bucket of so many texts all pairs may be compared.
 SMALL_BUCKET = 8
-#: Times that a larger bucket is divided anew if the most central text does not join all others.
-DIVISIONS = 4
+#: Cells that count shingles to tell rare ones from frequent ones, 8 bytes each.
+COUNTERS = 1 << 20
 #: Distinct shingles that a task remembers while it compares texts, about 16 bytes each.
 REMEMBERED_SHINGLES = 2_000_000
 
@@ -219,21 +221,66 @@ def _central_pairs(members: DataFrame) -> DataFrame:
     return _pairs(members.join(heads, "bucket").where("node != head").select("node", "head"))
 
 
-def _further_pairs(members: DataFrame, own: DataFrame) -> DataFrame:
-    """Pairs of different components from buckets that still hold several, a few for each member.
+def _pairs_of_small_buckets(members: DataFrame) -> DataFrame:
+    """All pairs of different components."""
+    small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "component")
+    return small.join(small.toDF("bucket", "head", "other"), "bucket").where("node < head AND component != other").select("node", "head")
+
+
+def _occurrences(text: str | None, words: WordHashes, windows: Windows) -> np.ndarray:
+    """A number for each shingle of the text; further occurrences of a shingle have their own numbers."""
+    found, counts = np.unique(shingles(text, words, windows), return_counts=True)
+    turn = np.arange(int(counts.sum())) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(found, counts) + turn.astype(np.uint64) * _CELL)
+
+
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all ``texts`` fall into each of ``COUNTERS`` cells."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, windows, sums = WordHashes(), Windows(0x2545F4914F6CDD1D), np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for one in batch["text"]:
+                np.add.at(sums, (_occurrences(one.as_py(), words, windows) % np.uint64(COUNTERS)).astype(np.intp), 1)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(sums[used])], ["cell", "n"])
 
-    Small buckets give all their pairs. Large ones are divided by the key of one further band, several
-    times by another one, and each part is held against one of its members.
+    found = texts.select("text").mapInArrow(count, "cell int, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
+    every = np.zeros(COUNTERS, np.int64)
+    every[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return every
+
+
+def _pairs_by_rare_shingles(apart: DataFrame, texts: DataFrame) -> DataFrame:
+    """Candidate pairs of different components that hold all near copies among the texts ``apart``.
+
+    Each text's shingles are ranked in one common order, about from the rarest on. Two sets with so many
+    shingles in common that they are near copies have their first common one early in both, so later
+    ones need not meet. That holds for any order; rare ones first make few other pairs meet.
     """
-    turn = F.explode(F.array(*[F.lit(at) for at in range(1, DIVISIONS + 1)])).alias("turn")
-    large = members.where(F.col("size") > SMALL_BUCKET).join(own.select("node", "keys"), "node").select("*", turn)
-    parts = large.select(
-        "node", "component", F.xxhash64("bucket", "turn", F.get("keys", (F.col("band") + F.col("turn")) % BANDS)).alias("part"), F.xxhash64("node", "turn").alias("lot")
+    wanted = texts.join(apart, "node")
+    shared = Shared(texts.sparkSession, _shingle_counts(wanted))
+
+    @F.arrow_udf("length bigint, early array<bigint>")
+    def rarest(batch: pa.Array) -> pa.Array:
+        words, windows, lengths, rows = WordHashes(), Windows(0x2545F4914F6CDD1D), [], []
+        for one in batch:
+            found = _occurrences(one.as_py(), words, windows)
+            order = np.lexsort((found, shared.value[(found % np.uint64(COUNTERS)).astype(np.intp)]))
+            lengths.append(len(found))
+            rows.append(found[order[: int(len(found) * (1 - SIMILARITY) + 1 + 1e-6)]].view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(lengths, pa.int64()), pa.array(rows, pa.list_(pa.int64()))], ["length", "early"])
+
+    early = wanted.select("node", "component", rarest("text").alias("found")).select(
+        "node", "component", "found.length", F.posexplode("found.early").alias("rank", "shingle")
+    ).checkpoint()
+    others = early.toDF("other_node", "other_component", "other_length", "other_rank", "shingle")
+    common = (F.col("length") + F.col("other_length")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6  # of near copies, at least
+    met = early.join(others, "shingle").where(
+        (F.col("node") < F.col("other_node")) & (F.col("component") != F.col("other_component"))
+        & (F.col("rank") <= F.col("length") - common) & (F.col("other_rank") <= F.col("other_length") - common)
     )
-    heads = parts.groupBy("part").agg(F.min(F.struct("lot", "node", "component")).alias("head")).select("part", "head.node", "head.component").toDF("part", "head", "other")
-    small = members.where(F.col("size") <= SMALL_BUCKET).select("bucket", "node", "component")
-    within = small.join(small.toDF("bucket", "head", "other"), "bucket").where("node < head AND component != other").select("node", "head")
-    return _pairs(parts.join(heads, "part").where("component != other").select("node", "head").unionByName(within))
+    return met.select("node", F.col("other_node").alias("head"))
 
 
 def _mark(text: str) -> Column:
@@ -266,8 +313,9 @@ def _text_classes(spark: SparkSession, documents: DataFrame, key: str, text: str
     components = connected_components(links)
     members = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     unsettled = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    members = members.join(unsettled.select("bucket"), "bucket").checkpoint()
-    further = _close_pairs(_further_pairs(members, own), sketches, texts).checkpoint()
+    members = members.join(unsettled.select("bucket"), "bucket").select("bucket", "size", "node", "component").checkpoint()
+    apart = members.where(F.col("size") > SMALL_BUCKET).select("node", "component").distinct()
+    further = _close_pairs(_pairs(_pairs_of_small_buckets(members).unionByName(_pairs_by_rare_shingles(apart, texts))), sketches, texts).checkpoint()
     if not further.isEmpty():
         components = connected_components(further.unionByName(components.toDF("a", "b")))
     alone = rows.select("id", "node").join(firsts, "node").distinct()
@@ -284,8 +332,8 @@ def near_duplicate_classes(spark: SparkSession, documents: DataFrame, key: str =
     without words and rows with a null key stand alone. Rows that repeat a key with another text
     have the class of their own text.
 
-    Texts meet in buckets. The number of pairs compared follows the number of texts, however large a
-    bucket is, so a text of a large bucket that is close to few others there can miss them.
+    Texts meet in buckets, first with the most central one. Those that stay apart in large buckets are
+    searched for near copies by their rarest shingles, so none is left out for the size of its bucket.
     """
     classes = _text_classes(spark, documents, key, text).select("id", "node", "class_id")
     return (

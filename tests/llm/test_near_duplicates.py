@@ -95,6 +95,21 @@ def test_pairs_near_the_limit_are_found_in_large_groups(spark):
     assert sum(classes[a] == classes[b] for a, b in near) >= 0.9 * len(near)
 
 
+def test_no_near_copy_is_lost_in_a_large_group_of_looser_copies(spark):
+    """Most pairs of a group lie just below the limit, so that few of its texts are close to the most central one."""
+    random.seed(12)
+    documents = []
+    for group, edits in ((120, 3), (60, 4), (60, 4), (30, 3)):
+        base = [f"w{random.randint(0, 9000)}" for _ in range(260)]
+        for _ in range(group):
+            own = list(base)
+            for at in random.sample(range(260), edits):
+                own[at] = f"w{random.randint(0, 9000)}"
+            documents.append((len(documents), " ".join(own)))
+    rows = near_duplicate_classes(spark, spark.createDataFrame(documents, "doc_id bigint, text string")).collect()
+    assert {row["doc_id"]: row["class_id"] for row in rows} == searched(documents)
+
+
 def test_rows_that_repeat_an_id_with_another_text_keep_both(spark):
     rows = [(3, "one two three four five six"), (5, "one two three four five six"), (5, "quite another text with seven words"), (9, "a third text of just six")]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string")
