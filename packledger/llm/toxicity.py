@@ -222,9 +222,9 @@ def _learn_everywhere(examples: DataFrame, model: ToxicityModel, importance: np.
                 net.step(texts, slots, labels, order[start : start + 32], importance)
         steps = net.table() - shared.value.table()
         moved = np.flatnonzero(steps.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int64()), *(pa.array(column, pa.float64()) for column in steps[moved].T)], ["place", *names])
+        yield pa.RecordBatch.from_arrays([pa.array(moved, pa.int64()), *(pa.array(column, pa.float32()) for column in steps[moved].astype(np.float32).T)], ["place", *names])
 
-    steps = examples.select("label", "text").mapInArrow(learn, "place bigint, " + ", ".join(f"{name} double" for name in names))
+    steps = examples.select("label", "text").mapInArrow(learn, "place bigint, " + ", ".join(f"{name} float" for name in names))
     means = steps.groupBy("place").agg(*[F.avg(name).alias(name) for name in names]).toArrow()  # as many rows as the model has
     every = np.zeros(model.table().shape)
     every[means["place"].to_numpy()] = np.stack([means[name].to_numpy() for name in names], axis=1)
@@ -264,11 +264,13 @@ def fit_toxicity(
     spark = documents.sparkSession
     shared_dir(spark)
     bounded_batches(spark)
-    chance, parts = F.xxhash64(F.col(key)), 1 << 30
-    usable = labels.select(
-        F.col(key).alias("id"), F.col(label).cast("int").alias("label"), F.pmod(chance, F.lit(parts)).alias("chance"), (F.pmod(F.shiftright(chance, 30), F.lit(5)) == 0).alias("spare")
-    ).where("label IN (0, 1)")
-    examples = documents.select(F.col(key).alias("id"), F.col(text).alias("text")).where("text IS NOT NULL").join(usable, "id").checkpoint()
+    chance, parts = F.xxhash64(F.col(key).cast(labels.schema[key].dataType)), 1 << 30
+    usable = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
+    drawn = documents.where(F.col(text).isNotNull()).select(
+        F.col(key).alias("id"), F.col(text).alias("text"), F.pmod(chance, F.lit(parts)).alias("chance"), (F.pmod(F.shiftright(chance, 30), F.lit(5)) == 0).alias("spare")
+    )
+    # Labels are as many as texts, so they are no table to broadcast. A text moves to its label once, in the step that uses it.
+    examples = drawn.join(usable.hint("merge"), "id")
     sizes = {(row["spare"], row["label"]): row["count"] for row in examples.groupBy("spare", "label").count().collect()}
     model = ToxicityModel.start()
     every = [sum(sizes.get((spare, side), 0) for spare in (False, True)) for side in (0, 1)]
@@ -276,10 +278,14 @@ def fit_toxicity(
         model.threshold = float("inf")
         return model
     taught = [sizes.get((False, side), 0) for side in (0, 1)]
-    lessons = examples.where("NOT spare") if min(taught) else examples
+    part = "NOT spare" if min(taught) else "true"
+    lessons = examples.where(part)
     taught = np.array(taught if min(taught) else every)
     bound = [int(parts * min(1.0, start_per_class / size)) for size in taught]
-    first = lessons.where(F.col("chance") < F.when(F.col("label") == 1, bound[1]).otherwise(bound[0]))  # its size is bounded
+    early = F.col("chance") < F.when(F.col("label") == 1, bound[1]).otherwise(bound[0])
+    held = drawn.select("id", "chance", "spare").distinct()
+    chosen = held.join(usable.hint("merge"), "id").where(part).where(early).select("id", "label")  # its size is bounded
+    first = drawn.join(F.broadcast(chosen), "id").checkpoint()
     words, begun = _WordRows(), []
     for row in first.toLocalIterator():
         rows = words.of(row["text"])
