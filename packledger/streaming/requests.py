@@ -37,7 +37,11 @@ def _outcome(df: DataFrame, kind: str, target: str = "target_id") -> DataFrame:
 
 
 def apply_requests(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Apply the bundle's ``api_requests`` to its tables, one route after another."""
+    """Apply the bundle's ``api_requests`` to its tables, one route after another.
+
+    Tables that several later steps read are materialised. Those that only the caller still
+    reads are not, nor are stored rows to which a route merely appends.
+    """
     keep = jobs.checkpointer(t.spark)
     results = []
 
@@ -57,8 +61,7 @@ def apply_requests(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
 
     applied = jobs.apply_checkouts(t)
     results.append(_outcome(applied["outcomes"], "checkout", "sale_id"))
-    t = t.replace(receipts=keep(applied["receipts"]), receipt_lines=keep(applied["receipt_lines"]),
-                  packs=keep(applied["packs"]))
+    t = t.replace(receipts=applied["receipts"], receipt_lines=applied["receipt_lines"], packs=keep(applied["packs"]))
 
     outcomes, receipts = changes.settle_payments(route(t.api_requests, "pay"), t.receipts)
     results.append(_outcome(outcomes, "pay"))
@@ -68,11 +71,11 @@ def apply_requests(t: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
         route(t.api_requests, "refund"), t.receipts, t.receipt_lines, t.packs, t.legacy_variants
     )
     results.append(_outcome(outcomes, "refund"))
-    t = t.replace(receipts=keep(receipts), packs=keep(packs), legacy_variants=keep(variants))
+    t = t.replace(receipts=keep(receipts), packs=packs, legacy_variants=variants)
 
     outcomes, receipts, lines = changes.purge_receipts(route(t.api_requests, "purge"), t.receipts, t.receipt_lines)
     results.append(_outcome(outcomes, "purge"))
-    t = t.replace(receipts=keep(receipts), receipt_lines=keep(lines))
+    t = t.replace(receipts=receipts, receipt_lines=lines)
     return {name: t.get(name) for name in TABLES}, reduce(DataFrame.unionByName, results)
 
 
@@ -92,11 +95,11 @@ def run_stream_requests(
         previous = versions.latest_before(spark, root, batch_id)
         if previous is None:
             tables = {name: initial.get(name) for name in TABLES}
-            seen = spark.createDataFrame([], "request_id string")
+            seen = batch.select("request_id").where(F.lit(False))
         else:
             got = versions.read(spark, root, previous, (*TABLES, "seen"))
             tables, seen = {n: got[n] for n in TABLES}, got["seen"]
-        fresh = batch.join(seen, "request_id", "left_anti")
+        fresh = jobs.checkpointer(initial.spark)(batch.join(seen, "request_id", "left_anti"))
         bundle = initial.replace(**tables, api_requests=fresh)
         new_tables, outcomes = apply_requests(bundle)
         seen_now = seen.unionByName(fresh.select("request_id").distinct())

@@ -206,3 +206,18 @@ def test_lines_of_a_hot_pack_are_spread_over_tasks(spark, monkeypatch):
     assert all((row.lo, row.hi, row.stock) == (0, row.order_pos // 2, 7) for row in hot) and len(hot) == 2000
     sizes = [sum(row.task == task for row in hot) for task in {row.task for row in hot}]
     assert len(sizes) >= 8 and max(sizes) <= 600
+
+
+def test_bodies_are_read_a_few_times_only(spark):
+    """Checked checkouts are kept for the steps that follow, which do not check them again."""
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(body):
+        reads.add(1)
+        return body
+
+    t = _bundle(spark, [_sale(f"r{at}", at, [(M1, C1, P1, 1)]) for at in range(10)], stocks=(7, 5, 5))
+    out = jobs.apply_checkouts(t.replace(api_requests=t.api_requests.withColumn("body", counted("body"))))
+    assert out["receipts"].count() == 7
+    assert reads.value <= 30
